@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ts_lit(value: datetime | str) -> Column:
+    """A naive timestamp literal, independent of the session and process time zones."""
+    text = value.isoformat(sep=" ") if isinstance(value, datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def date_key(col: Column | str) -> Column:
     """A date as the integer yyyyMMdd; NULL stays NULL."""
     d = F.col(col) if isinstance(col, str) else col

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warestar.functions.keys import null_safe_differs
+from warestar.functions.keys import null_safe_differs, ts_lit
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 CHANGE_OP = "_change_op"
@@ -96,7 +96,7 @@ def stamp_lineage(df: DataFrame, run_at: datetime, source: str,
                   snapshot_id: int | None = None) -> DataFrame:
     """Add ``_loaded_at`` and ``_source`` and, for snapshots, ``_snapshot_id``."""
     out = df.withColumns({
-        LOADED_AT: F.lit(run_at).cast("timestamp_ntz"),
+        LOADED_AT: ts_lit(run_at),
         SOURCE: F.lit(source),
     })
     if snapshot_id is not None:

@@ -22,7 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from warestar.functions.keys import null_safe_differs
+from warestar.functions.keys import null_safe_differs, ts_lit
 from warestar.operators.sequence import RANK_COL, ordered_prefix
 
 
@@ -87,7 +87,7 @@ def scd2_merge(stage: DataFrame, dim: DataFrame, spec: DimensionSpec,
     so that it can be published in one write.
     """
     bk, sk = spec.business_key, spec.surrogate_key
-    eff = F.lit(effective_at).cast("timestamp_ntz")
+    eff = ts_lit(effective_at)
     changes = scd2_changes(stage, dim, spec)
     moving = changes.filter(F.col("_change") != "unchanged")
     closing = moving.filter(F.col("_change") == "changed").select(F.col(bk).alias("_close_bk"))

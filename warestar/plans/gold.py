@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warestar.functions.keys import date_key
+from warestar.functions.keys import date_key, ts_lit
 from warestar.operators.lookups import lookup_keys
 from warestar.operators.scd2 import DimensionSpec, assert_unique_keys, current_rows, scd2_replay
 
@@ -57,7 +57,7 @@ def stack_loads(loads: Sequence[tuple[int, datetime, DataFrame]]) -> DataFrame:
     out = None
     for load_no, at, df in loads:
         tagged = df.withColumns({"_load_no": F.lit(load_no).cast("int"),
-                                 "_effective_at": F.lit(at).cast("timestamp_ntz")})
+                                 "_effective_at": ts_lit(at)})
         out = tagged if out is None else out.unionByName(tagged)
     return out
 

@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warestar.functions.keys import ts_lit
+
 EXTRACT_COL = "extractedat"
 
 
@@ -73,9 +75,14 @@ class Sources:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        # One reader per table: schema discovery runs once, and plans that use
+        # a table twice share the same scan.
+        if name not in self._frames:
+            self._frames[name] = read_source(self.spark, self.source_dir, name)
+        return self._frames[name]
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None when it cannot be read."""
@@ -104,7 +111,7 @@ def extract_at(df: DataFrame, at: datetime | None) -> DataFrame:
     """The rows of one extract (the whole table when it has no extracts)."""
     if at is None or not has_extracts(df):
         return df
-    return df.filter(F.col(EXTRACT_COL) == F.lit(at).cast("timestamp_ntz"))
+    return df.filter(F.col(EXTRACT_COL) == ts_lit(at))
 
 
 def latest_extract(df: DataFrame) -> DataFrame:

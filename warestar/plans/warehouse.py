@@ -161,6 +161,8 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if not self.exists(f"{target}/{SCHEMA_FILE}"):
+            self.write_text(f"{target}/{SCHEMA_FILE}", df.schema.json())
         if target == base:
             self._mark_append(base)
 
@@ -181,6 +183,7 @@ class Warehouse:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(base)
+            self.write_text(f"{base}/{SCHEMA_FILE}", empty.schema.json())
             self._mark_append(base)
         else:
             self.publish(empty, layer, table, partition_by=partition_by)

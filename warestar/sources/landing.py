@@ -24,7 +24,6 @@ NULL_TOKEN = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": NULL_TOKEN,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -88,7 +87,7 @@ def binary_as_text(df: DataFrame) -> DataFrame:
 
 def csv_land(wh: Warehouse, df: DataFrame, path: str) -> None:
     """Write a headed CSV extract and its sidecar beside it."""
-    binary_as_text(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    binary_as_text(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     wh.write_text(path + ".schema.json", json.dumps(schema_capture(df.schema)))
 
 

@@ -12,8 +12,8 @@ INV = "invoiceid bigint, invoicedate date, lasteditedwhen timestamp_ntz"
 LINES = "invoicelineid bigint, invoiceid bigint, extendedprice decimal(18,2), lasteditedwhen timestamp_ntz"
 
 
-def drop_files(spark, folder, table, batches, schema):
-    for i, rows in enumerate(batches):
+def drop_files(spark, folder, table, batches, schema, start=0):
+    for i, rows in enumerate(batches, start):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/tmp-{table}-{i}")
         # Move the single part file into the source folder under the table's drop name.
         fs = spark.sparkContext._jvm.org.apache.hadoop.fs
@@ -34,7 +34,7 @@ def test_ingest_restart_keeps_each_key_once(spark, scratch):
     drop_files(spark, src, "invoices", [b1, b2], INV)
     out, ck = scratch + "/bronze", scratch + "/ck"
     ing.start_ingest(spark, src, "invoices", schema, out, ck, files_per_trigger=1).awaitTermination()
-    drop_files(spark, src, "invoices", [b3], INV)
+    drop_files(spark, src, "invoices", [b3], INV, start=2)
     ing.start_ingest(spark, src, "invoices", schema, out, ck, files_per_trigger=1).awaitTermination()
     stored = spark.read.parquet(out)
     assert sorted(r.invoiceid for r in stored.collect()) == [1, 2, 3, 4]

@@ -49,17 +49,20 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], lead: Column,
     staged = df.withColumn(lead_name, lead.cast("double"))
     if n > 1:
         # Bucket boundaries come from a quantile sketch evaluated as a scalar
-        # subquery inside the same job: at most n-1 doubles.
+        # subquery inside the same job: at most n-1 doubles. The subquery is
+        # projected once as a column, so it is planned and run once; a row's
+        # bucket is the number of boundaries at or below its lead value.
         probs = [i / n for i in range(1, n)]
         bounds = staged.select(F.percentile_approx(lead_name, probs, 4 * n * 25)).scalar()
+        staged = staged.withColumn("_bounds", bounds)
         inside = F.lit(0)
         for i in range(n - 1):
-            inside = inside + F.when(F.col(lead_name) >= bounds[i], 1).otherwise(0)
+            inside = inside + F.when(F.col(lead_name) >= F.col("_bounds")[i], 1).otherwise(0)
         bucket = F.when(F.col(lead_name).isNull(), F.lit(n + 1)).otherwise(inside)
     else:
         bucket = F.when(F.col(lead_name).isNull(), F.lit(1)).otherwise(F.lit(0))
     part_cols = [*group_cols, "_bucket"]
-    staged = staged.withColumn("_bucket", bucket.cast("int"))
+    staged = staged.withColumn("_bucket", bucket.cast("int")).drop("_bounds")
     sum_names = {name: "_v_" + name for name in sums}
     staged = staged.withColumns({sum_names[k]: v for k, v in sums.items()}) if sums else staged
 

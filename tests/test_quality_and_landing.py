@@ -118,3 +118,12 @@ def test_landed_source_tables_read_back_exactly(spark, scratch, data_root):
         back = landing.csv_load(spark, wh, f"{scratch}/{name}")
         assert landed[name] == (df.count(), len(df.columns))
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_jdbc_range_split_options():
+    from warestar.sources.jdbc import RangeSplit, partition_options
+    opts = partition_options(RangeSplit("invoiceid", 16), 1, 70_510)
+    assert opts == {"partitionColumn": "invoiceid", "lowerBound": "1", "upperBound": "70511",
+                    "numPartitions": "16"}
+    # Fewer distinct key values than ranges: one range per value at most.
+    assert partition_options(RangeSplit("paymentmethodid", 16), 1, 4)["numPartitions"] == "4"

@@ -1,25 +1,15 @@
-"""Lookup joins: swapping business keys for surrogate keys, bounded broadcasts."""
+"""Lookup joins: swapping business keys for surrogate keys.
+
+Join strategy is left to Spark: under adaptive execution a dimension is
+broadcast only when its measured size is below the session's broadcast
+bound, and shuffled otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast without a shuffle. Fixed reference tables
-# (countries, states, cities, categories, methods) stay far below it.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, leaving the choice to adaptive execution at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def lookup_keys(fact: DataFrame, dim_current: DataFrame, on: str, business_key: str,
                 surrogate_key: str, as_key: str) -> DataFrame:

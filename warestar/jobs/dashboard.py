@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warestar.jobs import gold as gold_jobs
 from warestar.plans import analytics as an
 from warestar.plans import forecast as fc
 from warestar.plans.build import ensure_gold
@@ -153,6 +154,16 @@ def delay_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return an.delay_histogram(an.payment_delay_distribution(_invoices(spark, sf_dir)), bins=40)
 
 
+def payments_by_method_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments received per month and payment method, from the payments fact."""
+    methods = ensure_gold(spark, sf_dir).dims["dimpaymentmethod"]
+    return an.payments_by_method_month(gold_jobs.fact_payments(spark, sf_dir), methods)
+
+
+def sales_monthly_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return an.sales_monthly_rollup(_sales(spark, sf_dir))
+
+
 def filter_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
     g = ensure_gold(spark, sf_dir)
     return an.filter_domains(g.factsales, g.dimdate, g.dims)

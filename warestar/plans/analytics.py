@@ -98,6 +98,20 @@ def revenue_by_month(star: DataFrame) -> DataFrame:
                 .orderBy("period"))
 
 
+def sales_monthly_rollup(star: DataFrame) -> DataFrame:
+    """Sales pre-aggregated per month, customer category, territory and country.
+
+    Its size is bounded by the calendar and the dimensions, not by the number
+    of lines, so the monthly, category, territory and country figures can be
+    answered from it without rescanning the line-level star.
+    """
+    return (star.groupBy("year", "month", "category", "salesterritory", "country")
+                .agg(_money("extendedprice").alias("revenue"), _money("lineprofit").alias("profit"),
+                     F.sum("quantity").cast("long").alias("quantity"),
+                     F.count(F.lit(1)).cast("long").alias("lines"))
+                .orderBy("year", "month", *_asc("category", "salesterritory", "country")))
+
+
 def revenue_by_category_year(star: DataFrame) -> DataFrame:
     return (star.groupBy("year", "category").agg(_money("extendedprice").alias("revenue"))
                 .orderBy(*_asc("year", "category")))
@@ -291,3 +305,21 @@ def filter_domains(factsales: DataFrame, dimdate: DataFrame, dims: dict[str, Dat
                  .unionByName(current_values("dimlocation", "salesterritory", "territory")) \
                  .unionByName(current_values("dimdeliverymethod", "deliverymethodname", "delivery"))
     return parts.distinct().orderBy("domain", "value")
+
+
+# ---------------------------------------------------------------- payments
+
+def payments_by_method_month(payments: DataFrame, methods: DataFrame) -> DataFrame:
+    """Payments and amount received per calendar month and payment method.
+
+    ``payments`` is the payments fact, ``methods`` the payment-method
+    dimension; a payment with no known method counts under ``(none)``.
+    """
+    names = methods.select("paymentmethodkey", F.col("paymentmethodname").alias("payment_method"))
+    joined = payments.join(names, "paymentmethodkey", "left")
+    return (joined.groupBy((F.col("datekey") / 10000).cast("int").alias("year"),
+                           ((F.col("datekey") / 100).cast("int") % 100).alias("month"),
+                           _method("payment_method").alias("payment_method"))
+                  .agg(F.count(F.lit(1)).cast("long").alias("payments"),
+                       _money("amount_paid").alias("amount_paid"))
+                  .orderBy("year", "month", "payment_method"))

@@ -140,6 +140,19 @@ def fact_invoices(keyed: DataFrame) -> DataFrame:
         F.col("outstandingbalance").cast(FACT_MONEY).alias("outstandingbalance"))
 
 
+FACT_PAYMENTS_COLUMNS = ["paymentkey", "invoiceid", "datekey", "customerkey", "paymentmethodkey", "amount_paid"]
+
+
+def fact_payments(stage: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Payments keyed to current customer and payment-method rows; the transaction id is the fact key."""
+    f = stage.withColumn("datekey", date_key("transactiondate"))
+    f = lookup_keys(f, _current(dims, "dimcustomer"), "customerid", "customerid", "customerkey", "customerkey")
+    f = lookup_keys(f, _current(dims, "dimpaymentmethod"), "paymentmethodid", "paymentmethodid",
+                    "paymentmethodkey", "paymentmethodkey")
+    return f.select(F.col("customertransactionid").alias("paymentkey"), "invoiceid", "datekey", "customerkey",
+                    "paymentmethodkey", F.col("amount_paid").cast(FACT_MONEY).alias("amount_paid"))
+
+
 def with_year_partition(fact: DataFrame) -> DataFrame:
     """Add the storage partition column: the invoice year of the date key."""
     return fact.withColumn(YEAR_PARTITION, (F.col("datekey") / 10000).cast("int"))

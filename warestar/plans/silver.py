@@ -175,6 +175,26 @@ def stg_fact_invoices(invoices: DataFrame, customers_live: DataFrame, sales_stag
         F.coalesce(F.col("outstandingbalance"), F.lit(0)).cast("decimal(28,2)").alias("outstandingbalance"))
 
 
+# Transaction type of a customer payment in the receivables ledger.
+PAYMENT_TRANSACTION_TYPE = 2
+
+
+def stg_payments(transactions: DataFrame) -> DataFrame:
+    """Customer payments of the receivables ledger, one row per transaction (its latest edit).
+
+    Payments are negative ledger amounts; ``amount_paid`` is the amount
+    received (a reversed payment shows as a negative amount paid).
+    """
+    pay = transactions.filter(F.col("transactiontypeid") == PAYMENT_TRANSACTION_TYPE).select(
+        "customertransactionid", "customerid", "paymentmethodid", "invoiceid", "transactiondate",
+        "transactionamount", "lasteditedwhen")
+    pay = latest_per_key(pay, ["customertransactionid"], "lasteditedwhen")
+    return pay.select(
+        F.col("customertransactionid").cast("long"), F.col("customerid").cast("long"),
+        F.col("paymentmethodid").cast("int"), F.col("invoiceid").cast("long"), "transactiondate",
+        (-F.col("transactionamount")).cast("decimal(18,2)").alias("amount_paid"))
+
+
 @dataclass
 class Staging:
     """The eight staging tables (lazy frames)."""

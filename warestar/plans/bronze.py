@@ -66,13 +66,14 @@ class SnapshotResult:
     status: str
 
 
-def apply_snapshot(wh: Warehouse, spec: TableSpec, extract: DataFrame, run_at: datetime,
-                   source: str = "source") -> SnapshotResult:
-    """Diff one extract against the live rows, append the changes, record the load.
+def snapshot_load(wh: Warehouse, spec: TableSpec, extract: DataFrame, run_at: datetime,
+                  source: str = "source") -> LoadRecord:
+    """Diff one extract against the live rows and append the changes; the ledger row to record.
 
     A load without changes writes no rows and records a NULL snapshot id. A
-    failure records an ERROR row and is reported, not raised, so the other
-    tables still load.
+    failure gives an ERROR row and is reported, not raised, so the other
+    tables still load. Loads of different tables are independent and may run
+    at the same time; their ledger rows are then written together.
     """
     try:
         logdf = read_log(wh, spec.name)
@@ -91,17 +92,27 @@ def apply_snapshot(wh: Warehouse, spec: TableSpec, extract: DataFrame, run_at: d
                                 F.count_if(F.col(CHANGE_OP) == DELETE)).first())
         total = extract.count()
         changed = sum(int(c or 0) for c in counts)
-        rec = LoadRecord(spec.name, "snapshot", run_at, snapshot_id=sid if changed else None,
-                         rows_total=total, rows_inserted=int(counts[0] or 0), rows_updated=int(counts[1] or 0),
-                         rows_deleted=int(counts[2] or 0))
+        return LoadRecord(spec.name, "snapshot", run_at, snapshot_id=sid if changed else None,
+                          rows_total=total, rows_inserted=int(counts[0] or 0), rows_updated=int(counts[1] or 0),
+                          rows_deleted=int(counts[2] or 0))
     except Exception as exc:
         log.warning("snapshot load of %s failed: %s", spec.name, exc)
-        rec = LoadRecord(spec.name, "snapshot", run_at, status=ERROR)
-    register_load(wh, rec)
+        return LoadRecord(spec.name, "snapshot", run_at, status=ERROR)
+
+
+def snapshot_result(rec: LoadRecord) -> SnapshotResult:
     return SnapshotResult(rec.table_name, rec.snapshot_id, rec.rows_total, rec.rows_inserted, rec.rows_updated,
                           rec.rows_deleted, rec.status)
 
 
+def apply_snapshot(wh: Warehouse, spec: TableSpec, extract: DataFrame, run_at: datetime,
+                   source: str = "source") -> SnapshotResult:
+    """Load one extract (see :func:`snapshot_load`) and record it in the ledger."""
+    rec = snapshot_load(wh, spec, extract, run_at, source)
+    register_load(wh, rec)
+    return snapshot_result(rec)
+
+
 def extract_increment(df: DataFrame, col: str, watermark: date, lookback_days: int = 0) -> DataFrame:
     """Rows strictly after ``watermark - lookback_days`` on a date column (pushed to the scan)."""
     start = watermark - timedelta(days=lookback_days)
@@ -132,8 +143,8 @@ def _committed(stored: DataFrame | None, wh: Warehouse, table: str) -> DataFrame
 
 
 def _append_new(wh: Warehouse, spec: TableSpec, batch: DataFrame, run_at: datetime, source: str,
-                order_col: str) -> tuple[DataFrame, int]:
-    """Append batch rows whose key is not stored yet; return this run's rows and their count.
+                order_col: str, watermark: str | None = None) -> tuple[DataFrame, int, date | None]:
+    """Append batch rows whose key is not stored yet; this run's rows, their count and newest watermark.
 
     The run's rows are the batch keys not held by committed loads, so a rerun
     after a stop reports the same rows as an uninterrupted run, while keys a
@@ -149,7 +160,9 @@ def _append_new(wh: Warehouse, spec: TableSpec, batch: DataFrame, run_at: dateti
     if stored is not None:
         stamped = stamped.select(*[c for c in stored.columns])
     wh.append(stamped, LAYER, spec.name)
-    return owned, owned.count()
+    newest = F.max(watermark) if watermark else F.lit(None)
+    n, wm = owned.agg(F.count(F.lit(1)), newest).first()
+    return owned, int(n), wm
 
 
 def apply_increment(wh: Warehouse, invoices_spec: TableSpec, lines_spec: TableSpec, invoices: DataFrame,
@@ -165,12 +178,12 @@ def apply_increment(wh: Warehouse, invoices_spec: TableSpec, lines_spec: TableSp
     try:
         wm = read_watermark(wh, invoices_spec.name)
         heads = extract_increment(invoices, invoices_spec.watermark, wm, lookback_days)
-        owned, n_inv = _append_new(wh, invoices_spec, heads, run_at, source, "lasteditedwhen")
-        inv_wm = owned.select(F.max(invoices_spec.watermark)).first()[0] if n_inv else None
+        _, n_inv, inv_wm = _append_new(wh, invoices_spec, heads, run_at, source, "lasteditedwhen",
+                                       invoices_spec.watermark)
         if stop_after_invoices:
             return out
         children = extract_children(lines, latest_per_key(heads, list(invoices_spec.pk), "lasteditedwhen"))
-        _, n_lines = _append_new(wh, lines_spec, children, run_at, source, "lasteditedwhen")
+        _, n_lines, _ = _append_new(wh, lines_spec, children, run_at, source, "lasteditedwhen")
         recs = [LoadRecord(lines_spec.name, "incremental", run_at, rows_total=n_lines),
                 LoadRecord(invoices_spec.name, "incremental", run_at, watermark_date=inv_wm, rows_total=n_inv)]
     except Exception as exc:

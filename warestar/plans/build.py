@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from warestar.operators.scd2 import DimensionSpec
 from warestar.plans import gold as g
 from warestar.plans import silver as s
+from warestar.plans.parallel import run_all
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir, shared_dir
 from warestar.sources.tables import Sources, extract_at, has_extracts, latest_extract, load_times
@@ -120,18 +121,22 @@ def materialize_gold(spark: SparkSession, source_dir: str, root: str) -> Gold:
     src = Sources(spark, source_dir)
     staged = fact_staging(spark, src)
     versions = replay_dimensions(spark, src)
-    for spec in g.DIMENSIONS:
-        wh.publish(dimension_rows(spec, versions[spec.table]), "gold", spec.table)
+    # Independent tables are written at the same time: the six dimensions,
+    # then the calendar and the two facts that bind to them.
+    run_all({spec.table: (lambda sp=spec: wh.publish(dimension_rows(sp, versions[sp.table]), "gold", sp.table))
+             for spec in g.DIMENSIONS})
     dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
-    wh.publish(g.dim_date(spark, staged["stg_fact_invoices"]), "gold", "dimdate")
     _, _, sales, invoices = build_facts(spark, staged, dims)
     empty = staged["stg_fact_sales"].isEmpty() or staged["stg_fact_invoices"].isEmpty()
     if empty:
         sales, invoices = sales.limit(0), invoices.limit(0)
-    wh.publish(g.with_year_partition(sales), "gold", "factsales", partition_by=[g.YEAR_PARTITION],
-               sort_within=["datekey"])
-    wh.publish(g.with_year_partition(invoices), "gold", "factinvoices", partition_by=[g.YEAR_PARTITION],
-               sort_within=["datekey"])
+    run_all({
+        "dimdate": lambda: wh.publish(g.dim_date(spark, staged["stg_fact_invoices"]), "gold", "dimdate"),
+        "factsales": lambda: wh.publish(g.with_year_partition(sales), "gold", "factsales",
+                                        partition_by=[g.YEAR_PARTITION], sort_within=["datekey"]),
+        "factinvoices": lambda: wh.publish(g.with_year_partition(invoices), "gold", "factinvoices",
+                                           partition_by=[g.YEAR_PARTITION], sort_within=["datekey"]),
+    })
     return read_gold(spark, root)
 
 

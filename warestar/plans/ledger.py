@@ -52,11 +52,18 @@ def read_ledger(wh: Warehouse) -> DataFrame:
 
 def register_load(wh: Warehouse, rec: LoadRecord) -> None:
     """Append one ledger row (counts default to 0, status to SUCCESS)."""
-    row = (rec.table_name, rec.strategy, rec.snapshot_id, rec.watermark_date,
-           rec.loaded_at.isoformat(sep=" "), int(rec.rows_total), int(rec.rows_inserted),
-           int(rec.rows_updated), int(rec.rows_deleted), rec.status)
+    register_loads(wh, [rec])
+
+
+def register_loads(wh: Warehouse, recs: list[LoadRecord]) -> None:
+    """Append the ledger rows of several loads in one write."""
+    if not recs:
+        return
+    rows = [(rec.table_name, rec.strategy, rec.snapshot_id, rec.watermark_date,
+             rec.loaded_at.isoformat(sep=" "), int(rec.rows_total), int(rec.rows_inserted),
+             int(rec.rows_updated), int(rec.rows_deleted), rec.status) for rec in recs]
     schema = LEDGER_SCHEMA.replace("loaded_at timestamp_ntz", "loaded_at string")
-    df = wh.spark.createDataFrame([row], schema).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    df = wh.spark.createDataFrame(rows, schema).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
     create_ledger(wh)
     wh.append(df.select(*LEDGER_COLUMNS), LEDGER_LAYER, LEDGER)
 

@@ -20,7 +20,8 @@ from warestar.operators.scd2 import DuplicateKeyError, assert_unique_keys, curre
 from warestar.plans import bronze as b
 from warestar.plans import gold as g
 from warestar.plans import silver as s
-from warestar.plans.ledger import create_ledger
+from warestar.plans.ledger import LoadRecord, create_ledger, register_loads
+from warestar.plans.parallel import run_all
 from warestar.plans.warehouse import LAYERS, Warehouse
 from warestar.sources.tables import INCREMENTAL_TABLES, SNAPSHOT_TABLES, SPECS, Sources, extract_at, extract_times
 
@@ -54,11 +55,14 @@ def warehouse_setup(wh: Warehouse) -> None:
     for layer in LAYERS:
         wh.mkdirs(f"{wh.root}/{layer}")
     create_ledger(wh)
-    for table, schema in GOLD_SCHEMAS.items():
-        wh.create_empty("gold", table, schema + SCD_COLUMNS)
-    wh.create_empty("gold", "dimdate", DIMDATE_SCHEMA)
-    wh.create_empty("gold", "factsales", FACTSALES_SCHEMA, partition_by=[g.YEAR_PARTITION])
-    wh.create_empty("gold", "factinvoices", FACTINVOICES_SCHEMA, partition_by=[g.YEAR_PARTITION])
+    tasks = {table: (lambda t=table, sc=schema: wh.create_empty("gold", t, sc + SCD_COLUMNS))
+             for table, schema in GOLD_SCHEMAS.items()}
+    tasks["dimdate"] = lambda: wh.create_empty("gold", "dimdate", DIMDATE_SCHEMA)
+    tasks["factsales"] = lambda: wh.create_empty("gold", "factsales", FACTSALES_SCHEMA,
+                                                 partition_by=[g.YEAR_PARTITION])
+    tasks["factinvoices"] = lambda: wh.create_empty("gold", "factinvoices", FACTINVOICES_SCHEMA,
+                                                    partition_by=[g.YEAR_PARTITION])
+    run_all(tasks)
 
 
 # ------------------------------------------------------------------ bronze
@@ -90,19 +94,29 @@ def snapshot_extracts(src: Sources) -> dict[str, list[datetime | None]]:
 
 def load_snapshot_round(wh: Warehouse, src: Sources, k: int, extracts: dict[str, list[datetime | None]],
                         run_at: datetime) -> list[SnapshotLoad]:
-    """Load the k-th extract (1-based) of every snapshot table that has one."""
-    out = []
+    """Load the k-th extract (1-based) of every snapshot table that has one.
+
+    The tables load at the same time; their ledger rows are written together
+    once all have finished, in table order.
+    """
+    tasks, recs = {}, {}
     for spec in SNAPSHOT_TABLES:
         times = extracts[spec.name]
         if k > len(times):
             continue
         df = src.get(spec.name)
         if df is None:
-            res = b.SnapshotResult(spec.name, None, 0, 0, 0, 0, "ERROR")
-            b.register_load(wh, b.LoadRecord(spec.name, "snapshot", run_at, status="ERROR"))
+            recs[spec.name] = LoadRecord(spec.name, "snapshot", run_at, status="ERROR")
         else:
-            res = b.apply_snapshot(wh, spec, extract_at(df, times[k - 1]), run_at)
-        out.append(SnapshotLoad(spec.name, k, res.snapshot_id, res.rows_total, res.rows_inserted,
+            tasks[spec.name] = (lambda sp=spec, ex=extract_at(df, times[k - 1]):
+                                b.snapshot_load(wh, sp, ex, run_at))
+    recs.update(run_all(tasks))
+    ordered = [recs[spec.name] for spec in SNAPSHOT_TABLES if spec.name in recs]
+    register_loads(wh, ordered)
+    out = []
+    for rec in ordered:
+        res = b.snapshot_result(rec)
+        out.append(SnapshotLoad(rec.table_name, k, res.snapshot_id, res.rows_total, res.rows_inserted,
                                 res.rows_updated, res.rows_deleted, res.status))
     return out
 
@@ -156,8 +170,12 @@ STAGING_SOURCE = {"stg_employees": "people", "stg_customers": "customers", "stg_
                   "stg_payment_methods": "paymentmethods"}
 
 
-def silver_build(wh: Warehouse, run_at: datetime) -> dict[str, int]:
-    """Rebuild the eight staging tables from live bronze rows and loaded increments."""
+def silver_build(wh: Warehouse, run_at: datetime, with_facts: bool = True) -> dict[str, int]:
+    """Rebuild the staging tables from live bronze rows and loaded increments; rows per table.
+
+    ``with_facts=False`` rebuilds only the six dimension staging tables, for
+    a daily round whose fact staging would be replaced before any use.
+    """
     spark = wh.spark
     live_full = bronze_live(wh)
     live = {k: (None if v is None else v.drop(*[c for c in LINEAGE_COLS if c in v.columns]))
@@ -165,9 +183,9 @@ def silver_build(wh: Warehouse, run_at: datetime) -> dict[str, int]:
     invoices = _loaded_increment(wh, "invoices", None)
     lines = _loaded_increment(wh, "invoicelines", None)
     staging = s.build_staging(spark, live, invoices, lines)
-    counts = {}
     loaded_at = ts_lit(run_at)
-    for name, df in staging.items():
+
+    def publish(name: str, df: DataFrame) -> int:
         out = df.withColumn("_loaded_at", loaded_at)
         if name in STAGING_SOURCE:
             driving = live_full.get(STAGING_SOURCE[name])
@@ -175,8 +193,11 @@ def silver_build(wh: Warehouse, run_at: datetime) -> dict[str, int]:
                    else F.lit(None))
             out = out.withColumn("_source_snapshot", sid.cast("int"))
         wh.publish(out, "silver", name)
-        counts[name] = wh.read("silver", name).count()
-    return counts
+        return wh.read("silver", name).count()
+
+    tasks = {name: (lambda n=name, d=df: publish(n, d)) for name, df in staging.items()
+             if with_facts or name in STAGING_SOURCE}
+    return run_all(tasks)
 
 
 # ------------------------------------------------------------------ gold
@@ -187,8 +208,7 @@ def gold_dimension_load(wh: Warehouse, effective_at: datetime) -> dict[str, tupl
     Each new dimension is checked for one current row per key before it is
     published; a staged key repeated is rejected.
     """
-    out = {}
-    for spec in g.DIMENSIONS:
+    def load(spec) -> tuple[int, int]:
         stage = wh.read("silver", spec.staging).select(spec.business_key, *spec.attrs)
         assert_unique_keys(stage, [spec.business_key], spec.staging)
         dim = wh.read("gold", spec.table).select(*spec.columns)
@@ -196,8 +216,10 @@ def gold_dimension_load(wh: Warehouse, effective_at: datetime) -> dict[str, tupl
         c = counts.first()
         check_one_current(new_dim, spec.business_key, spec.table)
         wh.publish(new_dim, "gold", spec.table)
-        out[spec.table] = (int(c["inserted"]), int(c["updated"]))
-    return out
+        return int(c["inserted"]), int(c["updated"])
+
+    # The six dimensions are independent tables, so they load at the same time.
+    return run_all({spec.table: (lambda sp=spec: load(sp)) for spec in g.DIMENSIONS})
 
 
 def check_one_current(dim: DataFrame, business_key: str, table: str) -> None:
@@ -216,17 +238,21 @@ def gold_fact_load(wh: Warehouse) -> dict[str, int]:
     stg_sales = wh.read("silver", "stg_fact_sales")
     stg_inv = wh.read("silver", "stg_fact_invoices")
     dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
-    wh.publish(g.dim_date(spark, stg_inv), "gold", "dimdate")
     sales = g.fact_sales(g.fact_sales_with_keys(stg_sales, dims))
     invoices = g.fact_invoices(g.fact_invoices_with_keys(stg_inv, dims))
     if stg_sales.isEmpty() or stg_inv.isEmpty():
         sales, invoices = sales.limit(0), invoices.limit(0)
-    for name, df, key in (("factsales", sales, "saleskey"), ("factinvoices", invoices, "invoicefactkey")):
+
+    def publish_fact(name: str, df: DataFrame, key: str) -> None:
         bad = df.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1)).limit(1).count()
         if bad:
             raise PrimaryKeyError(f"{name}: {key} is NULL or repeated")
         wh.publish(g.with_year_partition(df), "gold", name, partition_by=[g.YEAR_PARTITION],
                    sort_within=["datekey"])
+
+    run_all({"dimdate": lambda: wh.publish(g.dim_date(spark, stg_inv), "gold", "dimdate"),
+             "factsales": lambda: publish_fact("factsales", sales, "saleskey"),
+             "factinvoices": lambda: publish_fact("factinvoices", invoices, "invoicefactkey")})
     return {t: wh.read("gold", t).count() for t in ("dimdate", "factsales", "factinvoices")}
 
 
@@ -252,7 +278,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> tuple[Wa
     loads, dim_counts = [], []
     for k, at in enumerate(times, start=1):
         loads += load_snapshot_round(wh, src, k, extracts, run_at=at)
-        silver_build(wh, run_at=at)
+        # Fact staging of earlier rounds would be replaced before the fact load reads it.
+        silver_build(wh, run_at=at, with_facts=(k == len(times)))
         dim_counts.append((k, gold_dimension_load(wh, effective_at=at)))
     facts = gold_fact_load(wh)
     return wh, FullRun(loads, increments, dim_counts, facts, times)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from warestar.operators.scd2 import current_rows
 from warestar.plans import gold as g
 from warestar.plans.ledger import ERROR, LEDGER, LEDGER_LAYER, read_ledger
+from warestar.plans.parallel import run_all
 from warestar.plans.silver import STAGING_TABLES
 from warestar.plans.warehouse import Warehouse
 from warestar.sources.tables import SOURCE_TABLES
@@ -293,12 +294,17 @@ def quality_gate(wh: Warehouse, suite: str = "strict", run_at: datetime | None =
     the others still report.
     """
     checks = strict_checks(wh) if suite == "strict" else short_checks(wh)
-    rows = []
-    for name, build in checks.items():
+
+    def run_check(name: str, build) -> list[tuple]:
+        # A check returns one row per checked item (a table, relation or column).
         try:
-            rows.extend(tuple(r) for r in build().collect())
+            return [tuple(r) for r in build().collect()]
         except Exception as exc:
-            rows.extend(tuple(r) for r in _failed(wh, name, exc).collect())
+            return [tuple(r) for r in _failed(wh, name, exc).collect()]
+
+    # The checks only read the warehouse, so they run at the same time.
+    results = run_all({name: (lambda n=name, bld=build: run_check(n, bld)) for name, build in checks.items()})
+    rows = [row for name in checks for row in results[name]]
     report = wh.spark.createDataFrame(rows, REPORT_SCHEMA)
     verdict = "FAIL" if any(r[3] == "FAIL" for r in rows) else "PASS"
     path = wh.publish(report.coalesce(1), "reports", f"quality_{suite}")

@@ -47,3 +47,26 @@ def test_labels(spark):
             py.append(f"${v:,.0f}")
     sp = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(fmt_money("v")).collect()]
     assert sp == py
+
+
+def test_run_all_keeps_order_and_raises_after_all_finish():
+    import threading
+
+    import pytest
+
+    from warestar.plans.parallel import run_all
+    seen = []
+    lock = threading.Lock()
+
+    def task(i):
+        with lock:
+            seen.append(i)
+        if i == 2:
+            raise ValueError("task 2 failed")
+        return i * 10
+
+    assert run_all({f"t{i}": (lambda i=i: task(i)) for i in (0, 1, 3)}) == {"t0": 0, "t1": 10, "t3": 30}
+    seen.clear()
+    with pytest.raises(ValueError, match="task 2"):
+        run_all({f"t{i}": (lambda i=i: task(i)) for i in range(5)})
+    assert sorted(seen) == [0, 1, 2, 3, 4]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from warestar.jobs import gold as gold_jobs
 from warestar.plans import analytics as an
 from warestar.plans import forecast as fc
+from warestar.plans.parallel import run_all
 from warestar.plans.build import ensure_gold
 from warestar.plans.star import FULL_SLICE, SALES_STAR_COLUMNS, Slice
 from warestar.plans.star import invoice_star as _invoice_star
@@ -200,7 +201,10 @@ def dashboard_pages_refresh(spark: SparkSession, sf_dir: str, s: Slice = FULL_SL
     """
     stars = {"sales": _sales(spark, sf_dir, s).persist(), "invoices": _invoices(spark, sf_dir, s).persist()}
     try:
-        counts = [(page, figure, fn(stars[which]).count()) for page, figure, which, fn in PAGES]
+        # The figures only read the cached stars, so they are computed at the same time.
+        rows = run_all({f"{page}.{figure}": (lambda w=which, f=fn: f(stars[w]).count())
+                        for page, figure, which, fn in PAGES})
+        counts = [(page, figure, rows[f"{page}.{figure}"]) for page, figure, _, _ in PAGES]
     finally:
         for df in stars.values():
             df.unpersist()

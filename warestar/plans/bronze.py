@@ -142,6 +142,17 @@ def _committed(stored: DataFrame | None, wh: Warehouse, table: str) -> DataFrame
     return stored.filter(F.col(LOADED_AT) <= F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
+def _keys_in(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Stored keys that also occur in the batch.
+
+    The batch's keys are the build side, so a daily increment is broadcast
+    and the stored table is only streamed past it, instead of shuffling every
+    stored key on each run. Anti-joining the batch with these keys equals
+    anti-joining it with the whole stored table.
+    """
+    return stored.select(*key).join(batch.select(*key), key, "left_semi")
+
+
 def _append_new(wh: Warehouse, spec: TableSpec, batch: DataFrame, run_at: datetime, source: str,
                 order_col: str, watermark: str | None = None) -> tuple[DataFrame, int, date | None]:
     """Append batch rows whose key is not stored yet; this run's rows, their count and newest watermark.
@@ -154,8 +165,8 @@ def _append_new(wh: Warehouse, spec: TableSpec, batch: DataFrame, run_at: dateti
     deduped = latest_per_key(batch, key, order_col)
     stored = read_log(wh, spec.name)
     committed = _committed(stored, wh, spec.name)
-    owned = deduped if committed is None else deduped.join(committed.select(*key), key, "left_anti")
-    to_append = owned if stored is None else owned.join(stored.select(*key), key, "left_anti")
+    owned = deduped if committed is None else deduped.join(_keys_in(committed, deduped, key), key, "left_anti")
+    to_append = owned if stored is None else owned.join(_keys_in(stored, owned, key), key, "left_anti")
     stamped = stamp_lineage(to_append, run_at, source)
     if stored is not None:
         stamped = stamped.select(*[c for c in stored.columns])

@@ -12,3 +12,14 @@ def test_pages_refresh_matches_each_figure(spark, data_root):
     want = {(page, figure): fn(stars[which]).count() for page, figure, which, fn in dashboard.PAGES}
     assert got == want
     assert len(got) == len(dashboard.PAGES)
+
+
+def test_monthly_rollup_adds_up_to_revenue_by_month(spark, data_root):
+    from pyspark.sql import functions as F
+    folder = f"{data_root}/odd"
+    rollup = (dashboard.sales_monthly_rollup(spark, folder).groupBy("year", "month")
+              .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")))
+    by_month = dashboard.revenue_by_month(spark, folder)
+    got = {(r.year, r.month): (r.revenue, r.profit) for r in rollup.collect()}
+    want = {(r.year, r.month): (r.revenue, r.profit) for r in by_month.collect()}
+    assert got == want and got

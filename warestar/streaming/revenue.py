@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warestar.operators.changes import latest_per_key
+from warestar.session import ensure_checkpoint_dir
 from warestar.streaming.ingest import dedup_stream
 
 LATE_AFTER_DAYS = 8
@@ -43,8 +44,11 @@ def day_partials(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def start_daily_revenue(spark: SparkSession, lines_stream: DataFrame, invoices: DataFrame, partials_dir: str,
                         checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; per-batch partial totals land in ``partials_dir/batch_id=<n>``."""
+    # The headers are computed once, into the shared checkpoint folder, so a
+    # micro-batch reads them instead of re-reducing every invoice edit.
+    ensure_checkpoint_dir(spark)
     headers = latest_per_key(invoices.select("invoiceid", "invoicedate", "lasteditedwhen"), ["invoiceid"],
-                             "lasteditedwhen").select("invoiceid", "invoicedate")
+                             "lasteditedwhen").select("invoiceid", "invoicedate").checkpoint()
     deduped = dedup_stream(lines_stream.select("invoicelineid", "invoiceid", "extendedprice", "lasteditedwhen"),
                            "invoicelineid")
 

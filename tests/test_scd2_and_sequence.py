@@ -106,3 +106,20 @@ def test_ordered_prefix_with_groups(spark):
     got = ordered_prefix(df, [F.col("g").asc(), F.col("k").asc()], F.col("k"), group_cols=["g"], buckets=4)
     assert sorted((r.g, r.k, r._rank) for r in got.collect()) == [
         (1, 10, 1), (1, 20, 2), (1, 30, 3), (2, 10, 4), (2, 20, 5), (2, 30, 6)]
+
+
+def test_change_summary_from_published_dimensions_equals_replay(spark, data_root):
+    from warestar.jobs.gold import DIMENSION_NAMES, scd2_change_summary
+    from warestar.operators.scd2 import replay_counts
+    from warestar.plans.build import replay_dimensions
+    from warestar.sources.tables import Sources
+    for tables in ("sf0.001", "odd"):
+        folder = f"{data_root}/{tables}"
+        got = {(r.dimension, r.load_no): (r.inserted, r.updated) for r in scd2_change_summary(spark, folder).collect()}
+        versions = replay_dimensions(spark, Sources(spark, folder))
+        want = {}
+        for table, name in DIMENSION_NAMES.items():
+            for r in replay_counts(versions[table]).select("_load_no", "inserted", "updated").collect():
+                want[(name, r["_load_no"])] = (r.inserted, r.updated)
+        assert {k: v for k, v in got.items() if v != (0, 0)} == {k: v for k, v in want.items() if v != (0, 0)}
+        assert len(got) == 6 * 3

@@ -62,15 +62,16 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], lead: Column,
     else:
         bucket = F.when(F.col(lead_name).isNull(), F.lit(1)).otherwise(F.lit(0))
     part_cols = [*group_cols, "_bucket"]
-    staged = staged.withColumn("_bucket", bucket.cast("int")).drop("_bounds")
     sum_names = {name: "_v_" + name for name in sums}
-    staged = staged.withColumns({sum_names[k]: v for k, v in sums.items()}) if sums else staged
+    # Each DataFrame call is analysed on the driver, so columns are added in
+    # as few calls as possible.
+    staged = staged.select(*[c for c in staged.columns if c != "_bounds"], bucket.cast("int").alias("_bucket"),
+                           *[v.alias(sum_names[k]) for k, v in sums.items()])
 
     within = Window.partitionBy(*part_cols).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = staged.withColumn("_local_rank", F.row_number().over(within))
-    for name, tmp in sum_names.items():
-        ranked = ranked.withColumn("_local_" + name, F.sum(tmp).over(running))
+    ranked = staged.withColumns({"_local_rank": F.row_number().over(within),
+                                 **{"_local_" + name: F.sum(tmp).over(running) for name, tmp in sum_names.items()}})
 
     totals = staged.groupBy(*part_cols).agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -83,9 +84,10 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], lead: Column,
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_cnt_before"),
         *[F.sum("_tot_" + name).over(earlier).alias("_before_" + name) for name in sum_names])
     out = ranked.join(F.broadcast(offsets), part_cols, "left")
-    out = out.withColumn(RANK_COL, (F.col("_cnt_before") + F.col("_local_rank")).cast("long"))
-    for name in sum_names:
-        out = out.withColumn(name, F.coalesce(F.col("_before_" + name), F.lit(0)) + F.col("_local_" + name))
-    drop = [lead_name, "_bucket", "_local_rank", "_cnt_before",
-            *sum_names.values(), *["_local_" + k for k in sum_names], *["_before_" + k for k in sum_names]]
-    return out.drop(*drop)
+    drop = {lead_name, "_bucket", "_local_rank", "_cnt_before", RANK_COL, *sums,
+            *sum_names.values(), *["_local_" + k for k in sum_names], *["_before_" + k for k in sum_names]}
+    return out.select(
+        *[c for c in out.columns if c not in drop],
+        (F.col("_cnt_before") + F.col("_local_rank")).cast("long").alias(RANK_COL),
+        *[(F.coalesce(F.col("_before_" + name), F.lit(0)) + F.col("_local_" + name)).alias(name)
+          for name in sum_names])

@@ -34,7 +34,7 @@ POSITION_BITS = np.uint64(31)
 #: Distinct surroundings of one anchor that are compared in one shard.
 SHARD_FRAGMENTS = 8000
 #: Bytes from which a shard's fragments are ordered without waiting for more.
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 MERGE_RANGES = 1024
 
 

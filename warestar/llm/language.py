@@ -87,7 +87,7 @@ class ContextTrees:
             node_of = np.where(place >= 0, place + total, shorter)
             total += len(own)
         table = -np.log2(np.concatenate(bits)).astype(np.float32)
-        return cls(languages, symbols.astype(np.int32), node_of.astype(np.int32), table.reshape(-1, len(languages)), start)
+        return cls(languages, symbols.astype(np.int32), node_of.astype(np.int32), table.reshape(total * size, len(languages)), start)
 
     @staticmethod
     def _with_escapes(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:

@@ -55,6 +55,16 @@ def invoice_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return s.invoice_amounts(stg_fact_sales(spark, sf_dir))
 
 
+def receivables_aging(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Open balances per customer in bands of 30 days."""
+    return s.receivables_aging(Sources(spark, sf_dir)["customertransactions"], stg_customers(spark, sf_dir))
+
+
+def payment_method_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much was received by each payment method in each year."""
+    return s.payment_method_mix(Sources(spark, sf_dir)["customertransactions"], stg_payment_methods(spark, sf_dir))
+
+
 def transaction_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     src, _ = _live(spark, sf_dir)
     return s.transaction_rollup(src["customertransactions"])

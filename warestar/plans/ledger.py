@@ -87,8 +87,8 @@ def read_watermark(wh: Warehouse, table: str) -> date:
 
 
 def last_committed_at(wh: Warehouse, table: str) -> datetime | None:
-    """Load time of the table's newest ledger row: rows stored later are uncommitted."""
-    return (read_ledger(wh).filter(F.col("table_name") == table)
+    """Load time of the table's newest completed load: rows stored later are uncommitted."""
+    return (read_ledger(wh).filter((F.col("table_name") == table) & (F.col("status") == SUCCESS))
             .select(F.max("loaded_at")).first()[0])
 
 

@@ -38,7 +38,7 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame | None], kin
                 F.lit(None).cast("string").alias("error")))
         except Exception as exc:
             parts.append(spark.createDataFrame(
-                [(name, kind, None, None, None, None, None, None, str(exc)[:300])], PROFILE_SCHEMA))
+                [(name, kind, None, None, None, None, None, None, str(exc))], PROFILE_SCHEMA))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -236,7 +236,7 @@ REPORT_SCHEMA = "check string, target string, value string, status string"
 
 def _failed(wh: Warehouse, check: str, exc: Exception) -> DataFrame:
     log.warning("check %s failed to run: %s", check, exc)
-    return wh.spark.createDataFrame([(check, "error", str(exc)[:200], "FAIL")], REPORT_SCHEMA)
+    return wh.spark.createDataFrame([(check, "error", str(exc), "FAIL")], REPORT_SCHEMA)
 
 
 def _count_rows(df: DataFrame, check: str, target: str, value: str, status=None) -> DataFrame:
@@ -263,8 +263,8 @@ def strict_checks(wh: Warehouse) -> dict[str, callable]:
             F.col("null_pct").cast("string").alias("value"), "status"),
         "date_coverage": lambda: _count_rows(date_coverage(wh), "date_coverage", "fact", "outside",
                                              F.col("status")),
-        "load_status": lambda: read_ledger(wh).agg(F.count_if(F.col("status") == ERROR).alias("errors")).select(
-            F.lit("load_status").alias("check"), F.lit("ledger").alias("target"),
+        "load_status_summary": lambda: read_ledger(wh).agg(F.count_if(F.col("status") == ERROR).alias("errors")).select(
+            F.lit("load_status_summary").alias("check"), F.lit("ledger").alias("target"),
             F.col("errors").cast("string").alias("value"),
             F.when(F.col("errors") > 0, "FAIL").otherwise("PASS").alias("status")),
     }

@@ -84,21 +84,10 @@ def loaded_invoices(invoices: DataFrame) -> DataFrame:
     return latest_per_key(invoices, ["invoiceid"], "lasteditedwhen")
 
 
-def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per line id: its latest edit.
-
-    Lines are clustered by invoice id once; the per-line dedupe and the later
-    join to the headers both run on that clustering (a line's copies share
-    their invoice id).
-    """
-    clustered = lines.repartition("invoiceid")
-    return latest_per_key(clustered, ["invoiceid", "invoicelineid"], "lasteditedwhen").select(*lines.columns)
-
-
 def loaded_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per line id (latest edit) among lines whose invoice exists."""
-    heads = invoices.select("invoiceid")
-    return dedupe_lines(lines).join(heads, "invoiceid", "left_semi").select(*lines.columns)
+    return latest_per_key(lines.join(invoices.select("invoiceid"), "invoiceid", "left_semi"),
+                          ["invoicelineid"], "lasteditedwhen").select(*lines.columns)
 
 
 def customer_cities(customers_live: DataFrame) -> DataFrame:
@@ -117,12 +106,12 @@ def stg_fact_sales(lines: DataFrame, invoices: DataFrame, customers_live: DataFr
     ``lines`` and ``invoices`` are the raw increments; they are deduplicated
     here. Measures keep their NULLs.
     """
-    heads = loaded_invoices(invoices).select(
+    heads = loaded_invoices(invoices.select(
         "invoiceid", "invoicedate", "salespersonpersonid", "accountspersonid", "customerid",
-        F.col("deliverymethodid").cast("int"))
-    ln = dedupe_lines(lines).select(
+        F.col("deliverymethodid").cast("int").alias("deliverymethodid"), "lasteditedwhen")).drop("lasteditedwhen")
+    ln = loaded_lines(lines.select(
         "invoicelineid", "invoiceid", "stockitemid", "quantity", "unitprice", "taxamount",
-        "extendedprice", "lineprofit")
+        "extendedprice", "lineprofit", "lasteditedwhen"), invoices).drop("lasteditedwhen")
     cities = customer_cities(customers_live)
     joined = ln.join(heads, "invoiceid", "inner")
     joined = joined.join(cities, joined["customerid"] == cities["_cust"], "left")
@@ -141,6 +130,45 @@ def invoice_amounts(sales_stage: DataFrame) -> DataFrame:
                             .alias("invoiceamount")))
 
 
+AGE_BANDS = {"days_0_30": (0, 30), "days_31_60": (31, 60), "days_61_90": (61, 90), "over_90": (91, None)}
+
+
+def receivables_aging(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Open invoice charges per customer by age in days at the newest transaction date.
+
+    ``customers`` are staged customers; one that is not there keeps its balances under a NULL name.
+    """
+    newest = transactions.select(F.max("transactiondate")).scalar()
+    charges = transactions.where("transactiontypeid = 1 and outstandingbalance <> 0").withColumn(
+        "age", F.date_diff(newest, F.col("transactiondate")))
+    balance = F.col("outstandingbalance")
+
+    def band(low: int, high: int | None):
+        inside = F.col("age") >= low if high is None else F.col("age").between(low, high)
+        return F.sum(F.when(inside, balance).otherwise(0)).cast("decimal(28,2)")
+
+    ages = charges.groupBy("customerid").agg(*[band(*days).alias(name) for name, days in AGE_BANDS.items()],
+                                             F.sum(balance).cast("decimal(28,2)").alias("total"))
+    return ages.join(customers.select("customerid", "customername"), "customerid", "left").select(
+        "customerid", "customername", *AGE_BANDS, "total")
+
+
+def payment_method_mix(transactions: DataFrame, methods: DataFrame) -> DataFrame:
+    """Amount received per year and payment method, with its share of the year's total; refunds reduce it.
+
+    Payments without a method, or with an unknown one, are rows of their own with a NULL name.
+    """
+    received = transactions.where("transactiontypeid = 2").groupBy(
+        F.year("transactiondate").alias("year"), "paymentmethodid").agg(
+        (-F.sum("transactionamount")).cast("decimal(28,2)").alias("received"))
+    years = received.groupBy("year").agg(F.sum("received").cast("decimal(28,2)").alias("year_total"))
+    share = F.when(F.col("year_total") == 0, F.lit(0.0)).otherwise(
+        F.col("received").cast("double") / F.col("year_total").cast("double") * 100)
+    names = methods.select("paymentmethodid", F.col("paymentmethodname").alias("payment_method"))
+    return received.join(years, "year").join(names, "paymentmethodid", "left").select(
+        "year", "paymentmethodid", "payment_method", "received", "year_total", share.alias("share_pct"))
+
+
 def transaction_rollup(transactions: DataFrame) -> DataFrame:
     """Per non-NULL invoice id: summed balance, latest finalization, first transaction."""
     return (transactions.filter(F.col("invoiceid").isNotNull())

@@ -2,10 +2,10 @@
 
 Each table is read as a file stream (new extract files dropped into the
 source folder are picked up as they arrive, oldest first). Rows are
-deduplicated on (key, lasteditedwhen) under an event-time watermark, so the
-deduplication state only holds keys of the recent past, and written by
-Spark's file sink, whose commit log makes every micro-batch land exactly
-once. Progress and the deduplication state live in the checkpoint folder, so
+deduplicated by key with no time limit, however late a row arrives; the keys
+seen so far live in the state store on each executor's disk (RocksDB), not in
+memory. Spark's file sink writes them, whose commit log makes every micro-batch
+land exactly once. Progress and the deduplication state live in the checkpoint folder, so
 a stopped stream restarted on the same folders resumes without loss or
 duplicates.
 """
@@ -17,36 +17,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-# How far behind the newest edit a repeated copy of a row may still arrive.
-DEDUP_WINDOW = "7 days"
+# Keeps the keys seen so far on disk, with changes saved in the checkpoint folder.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEYS = {"invoices": "invoiceid", "invoicelines": "invoicelineid"}
 
 
 def table_glob(table: str) -> str:
-    """File names of a table in a source folder: the table file and any later drops."""
+    """Names of a table in a source folder, each a file or a folder of files: the table and any later drops."""
     return f"{{{table}.parquet,{table}-*.parquet}}"
 
 
 def source_stream(spark: SparkSession, source_dir: str, table: str, schema: StructType,
                   files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``source_dir`` as a stream of rows."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_glob(table))
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{table_glob(table)}")
 
 
-def dedup_stream(stream: DataFrame, key: str, event_col: str = "lasteditedwhen",
-                 window: str = DEDUP_WINDOW) -> DataFrame:
-    """Drop repeated copies of a key (copies share their edit time) with bounded state.
-
-    Watermarks need a zoned timestamp, so the naive edit time is read as UTC
-    into a helper column for the duration of the deduplication.
-    """
-    return (stream.withColumn("_event_ts", F.to_utc_timestamp(F.col(event_col).cast("timestamp"), "UTC"))
-                  .withWatermark("_event_ts", window)
-                  .dropDuplicates([key, "_event_ts"])
-                  .drop("_event_ts"))
+def dedup_stream(stream: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive of each key."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return stream.dropDuplicates([key])
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table: str, schema: StructType, bronze_dir: str,

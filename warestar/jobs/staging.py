@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.functions.keys import row_hash
+from warestar.plans import comparisons, receivables
 from warestar.plans import silver as s
 from warestar.plans.build import live_rows
 from warestar.sources.tables import Sources
@@ -65,6 +66,24 @@ def payment_method_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return s.payment_method_mix(Sources(spark, sf_dir)["customertransactions"], stg_payment_methods(spark, sf_dir))
 
 
+def receivables_rollforward(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Movements of each customer's open balance between the daily ledger extracts."""
+    return receivables.receivables_rollforward(Sources(spark, sf_dir)["customertransactionextracts"])
+
+
+def invoice_ledger_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Invoices on which the invoice lines and the receivables ledger disagree."""
+    src = Sources(spark, sf_dir)
+    lines = s.loaded_lines(src["invoicelines"].select("invoicelineid", "invoiceid", "extendedprice", "lasteditedwhen"),
+                           src["invoices"])
+    return receivables.invoice_ledger_mismatches(src["invoices"], s.invoice_amounts(lines), src["customertransactions"])
+
+
+def delivery_fulfilment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of invoices delivered within any number of days, per delivery method."""
+    return comparisons.delivery_fulfilment(Sources(spark, sf_dir)["invoices"], stg_delivery_methods(spark, sf_dir))
+
+
 def transaction_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     src, _ = _live(spark, sf_dir)
     return s.transaction_rollup(src["customertransactions"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from warestar.plans import pipeline as p
@@ -48,6 +49,9 @@ def small_warehouse(spark, root):
                                 " deliverymethodid int, quantity int, unitprice decimal(18,2), taxamount decimal(18,2),"
                                 " extendedprice decimal(18,2), lineprofit decimal(18,2)")
     wh.publish(stg, "silver", "stg_fact_sales")
+    amounts = [(100, Decimal("123456789.00"), Decimal(0))]  # one digit more than the fact holds
+    wh.publish(spark.createDataFrame(amounts, "invoiceid bigint, invoiceamount decimal(28,2), "
+                                              "outstandingbalance decimal(28,2)"), "silver", "stg_fact_invoices")
     return wh
 
 
@@ -64,12 +68,44 @@ def test_checks_find_planted_faults(spark, scratch):
     cv = {(r.table_name, r.constraint_name): r.violations for r in q.constraint_violations(wh).collect()}
     assert cv[("factsales", "pk")] == 1 and cv[("dimcustomer", "one_current")] == 1
     assert cv[("factsales", "fk:customerkey")] == 1 and cv[("dimproduct", "pk")] == 0
+    assert cv[("factinvoices", "range:invoiceamount")] == 1 and cv[("factsales", "range:unitprice")] == 0
     cov = {r.fact: (r.outside, r.status) for r in q.date_coverage(wh).collect()}
     assert cov["factsales"] == (1, "FAIL") and cov["factinvoices"] == (0, "PASS")
     layers = {(r.layer, r.table_name): r.status for r in q.layer_counts(wh).collect()}
     assert layers[("bronze", "invoices")] == "MISSING" and layers[("bronze", "load_ledger")] == "OK"
 
 
+def test_a_rejected_version_leaves_the_published_one(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    p.warehouse_setup(wh)
+    schema = p.GOLD_SCHEMAS["dimproduct"] + p.SCD_COLUMNS
+    spec = next(d for d in p.g.DIMENSIONS if d.table == "dimproduct")
+
+    def publish(rows):
+        wh.publish(spark.createDataFrame(rows, schema), "gold", "dimproduct",
+                   check=lambda df: q.require(q.dimension_constraints(spec, df), "dimproduct"))
+
+    good = (1, 3, "Thing", None, 1, T0, None)
+    publish([good])
+    faults = {"pk": (1, 4, "Other", None, 1, T0, None), "one_current": (2, 3, "Thing", None, 2, T0, None),
+              "not_null:version": (2, 4, "Other", None, None, T0, None),
+              "length:brand": (2, 4, "Other", "x" * 256, 1, T0, None)}
+    for name, bad in faults.items():
+        with pytest.raises(q.ConstraintError, match=name):
+            publish([good, bad])
+        assert [tuple(r) for r in wh.read("gold", "dimproduct").collect()] == [good]
+
+
+def test_written_facts_are_sorted_by_day_within_a_year(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    days = [(20150101 + n * 7919 % 97 + 10000 * (n % 2),) for n in range(200)]
+    facts = p.g.with_year_partition(spark.createDataFrame(days, "datekey int").coalesce(1))
+    path = wh.publish(facts, "gold", "f", partition_by=["invoice_year"], sort_within=["datekey"])
+    for year in (2015, 2016):
+        stored = [r[0] for r in spark.read.parquet(f"{path}/invoice_year={year}").collect()]
+        assert stored == sorted(stored) and len(stored) == 100
+
+
 def test_null_percent_threshold_and_missing_column(spark, scratch):
     wh = Warehouse(spark, scratch)
     for name, nulls in (("five", 5), ("six", 6)):

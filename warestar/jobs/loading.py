@@ -14,26 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.plans import bronze as b
+from warestar.plans import daily
 from warestar.plans import pipeline as p
 from warestar.plans import profiling as prof
 from warestar.plans import quality as q
 from warestar.plans.ledger import LEDGER, LEDGER_LAYER, ledger_state as _ledger_state
 from warestar.plans.ledger import load_status_summary as _load_status_summary
-from warestar.plans.ledger import read_ledger
+from warestar.plans.ledger import last_committed_at, read_ledger
 from warestar.plans.ledger import recent_loads as _recent_loads
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir, shared_dir
 from warestar.sources import landing
-from warestar.sources.tables import SOURCE_TABLES, SPECS, Sources, extract_at, extract_times
+from warestar.sources.tables import SOURCE_TABLES, SPECS, Sources, extract_at, extract_times, source_state
 
 _LOCK = threading.Lock()
-_WAREHOUSES: dict[tuple[str, str], str] = {}
-_LANDINGS: dict[tuple[str, str], str] = {}
+_WAREHOUSES: dict[tuple, str] = {}
+_CURRENT: dict[tuple, str] = {}
+_LANDINGS: dict[tuple, str] = {}
+
+
+def _key(spark: SparkSession, sf_dir: str) -> tuple:
+    """What a built warehouse depends on: the source files as they are now and the shared folder."""
+    return source_state(spark, sf_dir), shared_dir(spark)
 
 
 def ensure_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     """The complete warehouse of ``sf_dir`` (built by the full pipeline once per process)."""
-    key = (sf_dir.rstrip("/"), shared_dir(spark))
+    key = _key(spark, sf_dir)
     with _LOCK:
         root = _WAREHOUSES.get(key)
         if root is None or not Warehouse(spark, root).has("gold", "factsales"):
@@ -43,6 +50,17 @@ def ensure_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def ensure_current_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """A warehouse that daily runs have brought up to the newest source rows (once per process)."""
+    key = _key(spark, sf_dir)
+    with _LOCK:
+        if key not in _CURRENT:
+            root = new_run_dir(spark, "daily")
+            daily.run_schedule(Warehouse(spark, root), Sources(spark, sf_dir), facts_each_run=False)
+            _CURRENT[key] = root
+    return Warehouse(spark, _CURRENT[key])
+
+
 def _ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_ledger(ensure_warehouse(spark, sf_dir))
 
@@ -55,7 +73,7 @@ def _source_frames(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame | No
 
 
 def _ensure_landing(spark: SparkSession, sf_dir: str) -> tuple[str, list[tuple[str, int, int]]]:
-    key = (sf_dir.rstrip("/"), shared_dir(spark))
+    key = _key(spark, sf_dir)
     with _LOCK:
         if key not in _LANDINGS:
             folder = new_run_dir(spark, "landing")
@@ -71,7 +89,7 @@ def source_landing_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "landing")
     landed = landing.land_sources(spark, _source_frames(spark, sf_dir), folder)
     with _LOCK:
-        _LANDINGS[(sf_dir.rstrip("/"), shared_dir(spark))] = folder
+        _LANDINGS[_key(spark, sf_dir)] = folder
     return spark.createDataFrame(landed, "table_name string, rows bigint, columns int").orderBy("table_name")
 
 
@@ -199,9 +217,9 @@ def ledger_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_staging_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the staging tables of the warehouse from its live bronze rows; rows per table."""
-    wh = ensure_warehouse(spark, sf_dir)
-    counts = p.silver_build(wh, run_at=datetime(2016, 5, 31, 2, 0))
+    """Rebuild the staging tables of an up-to-date warehouse from its live bronze rows; rows per table."""
+    wh = ensure_current_warehouse(spark, sf_dir)
+    counts = p.silver_build(wh, run_at=last_committed_at(wh, "invoices"))
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
@@ -221,19 +239,30 @@ def gold_dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = ensure_warehouse(spark, sf_dir)
+    """Rows of the calendar and both facts of an up-to-date warehouse."""
+    wh = ensure_current_warehouse(spark, sf_dir)
     parts = [wh.read("gold", t).agg(F.count(F.lit(1)).cast("long").alias("rows"))
              .select(F.lit(t).alias("table_name"), "rows") for t in ("dimdate", "factsales", "factinvoices")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def warehouse_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring a warehouse up to date extract by extract; size and totals of the star after each run."""
+    root = new_run_dir(spark, "daily")
+    rows = daily.run_schedule(Warehouse(spark, root), Sources(spark, sf_dir))
+    with _LOCK:
+        _CURRENT[_key(spark, sf_dir)] = root
+    return spark.createDataFrame(rows, "run_no int, factsales bigint, factinvoices bigint, dimension_rows bigint, "
+                                       "revenue decimal(28,2), outstanding decimal(28,2)")
+
+
 def warehouse_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze, silver, gold and the strict checks from an empty warehouse; the verdict."""
     root = new_run_dir(spark, "warehouse")
     wh, _ = p.build_warehouse(spark, sf_dir, root)
     report, verdict, _ = q.quality_gate(wh, "strict")
     with _LOCK:
-        _WAREHOUSES[(sf_dir.rstrip("/"), shared_dir(spark))] = root
+        _WAREHOUSES[_key(spark, sf_dir)] = root
     return report.agg(F.count_if(F.col("status") == "FAIL").cast("long").alias("failures"),
                       F.count_if(F.col("status") == "WARN").cast("long").alias("warnings")).select(
         F.lit(verdict).alias("verdict"), "failures", "warnings")

@@ -25,7 +25,7 @@ from warestar.plans import silver as s
 from warestar.plans.parallel import run_all
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir, shared_dir
-from warestar.sources.tables import Sources, extract_at, has_extracts, latest_extract, load_times
+from warestar.sources.tables import Sources, extract_at, has_extracts, latest_extract, load_times, source_state
 
 EXTRACTED_TABLES = ("people", "customers", "stockitems")
 
@@ -83,9 +83,7 @@ def replay_dimensions(spark: SparkSession, src: Sources) -> dict[str, DataFrame]
     loads = staged_loads(spark, src)
     out = {}
     for spec in g.DIMENSIONS:
-        # Staging holds one row per key and load, so the duplicate check is skipped.
-        out[spec.table] = g.replay_dimension(spec, [(k, at, st[spec.staging]) for k, at, st in loads],
-                                             check_keys=False)
+        out[spec.table] = g.replay_dimension(spec, [(k, at, st[spec.staging]) for k, at, st in loads])
     return out
 
 
@@ -111,7 +109,7 @@ def build_facts(spark: SparkSession, staging: dict[str, DataFrame], dims: dict[s
     return sales_keyed, inv_keyed, g.fact_sales(sales_keyed), g.fact_invoices(inv_keyed)
 
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
 
@@ -149,7 +147,7 @@ def read_gold(spark: SparkSession, root: str) -> Gold:
 
 def ensure_gold(spark: SparkSession, source_dir: str) -> Gold:
     """The published star of ``source_dir``, built once per process under the shared folder."""
-    key = (source_dir.rstrip("/"), shared_dir(spark))
+    key = (source_state(spark, source_dir), shared_dir(spark))
     with _LOCK:
         root = _BUILT.get(key)
         if root is None or not Warehouse(spark, root).has("gold", "factsales"):

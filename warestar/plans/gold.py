@@ -62,12 +62,10 @@ def stack_loads(loads: Sequence[tuple[int, datetime, DataFrame]]) -> DataFrame:
     return out
 
 
-def replay_dimension(spec: DimensionSpec, loads: Sequence[tuple[int, datetime, DataFrame]],
-                     check_keys: bool = True) -> DataFrame:
-    """The dimension after applying every load in order (see ``scd2_replay``)."""
+def replay_dimension(spec: DimensionSpec, loads: Sequence[tuple[int, datetime, DataFrame]]) -> DataFrame:
+    """The dimension after applying every load in order (see ``scd2_replay``); a key staged twice is rejected."""
     staged = stack_loads([(n, at, df.select(spec.business_key, *spec.attrs)) for n, at, df in loads])
-    if check_keys:
-        assert_unique_keys(staged, [spec.business_key, "_load_no"], spec.table)
+    assert_unique_keys(staged, [spec.business_key, "_load_no"], spec.table)
     return scd2_replay(staged, spec)
 
 

@@ -8,23 +8,28 @@ repeatable.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.functions.keys import ts_lit
 from warestar.operators.changes import LINEAGE_COLS, SNAPSHOT_ID, active_snapshot
-from warestar.operators.scd2 import DuplicateKeyError, assert_unique_keys, current_rows, scd2_merge
+from warestar.operators.scd2 import assert_unique_keys, scd2_merge
 from warestar.plans import bronze as b
 from warestar.plans import gold as g
+from warestar.plans import quality as q
 from warestar.plans import silver as s
 from warestar.plans.ledger import LoadRecord, create_ledger, register_loads
 from warestar.plans.parallel import run_all
 from warestar.plans.warehouse import LAYERS, Warehouse
 from warestar.sources.tables import INCREMENTAL_TABLES, SNAPSHOT_TABLES, SPECS, Sources, extract_at, extract_times
 
+log = logging.getLogger(__name__)
+
 # Gold table schemas created by the setup step.
 GOLD_SCHEMAS = {
     "dimemployee": "employeekey bigint, personid bigint, fullname string, issalesperson int",
@@ -158,7 +163,7 @@ def bronze_live(wh: Warehouse) -> dict[str, DataFrame | None]:
     return out
 
 
-def _loaded_increment(wh: Warehouse, table: str, schema_from: DataFrame | None) -> DataFrame:
+def _loaded_increment(wh: Warehouse, table: str) -> DataFrame:
     df = b.read_log(wh, table)
     if df is None:
         raise FileNotFoundError(f"bronze.{table} has not been loaded")
@@ -180,8 +185,8 @@ def silver_build(wh: Warehouse, run_at: datetime, with_facts: bool = True) -> di
     live_full = bronze_live(wh)
     live = {k: (None if v is None else v.drop(*[c for c in LINEAGE_COLS if c in v.columns]))
             for k, v in live_full.items()}
-    invoices = _loaded_increment(wh, "invoices", None)
-    lines = _loaded_increment(wh, "invoicelines", None)
+    invoices = _loaded_increment(wh, "invoices")
+    lines = _loaded_increment(wh, "invoicelines")
     staging = s.build_staging(spark, live, invoices, lines)
     loaded_at = ts_lit(run_at)
 
@@ -205,8 +210,8 @@ def silver_build(wh: Warehouse, run_at: datetime, with_facts: bool = True) -> di
 def gold_dimension_load(wh: Warehouse, effective_at: datetime) -> dict[str, tuple[int, int]]:
     """One type 2 load of all six dimensions from the current staging; returns (inserted, updated).
 
-    Each new dimension is checked for one current row per key before it is
-    published; a staged key repeated is rejected.
+    The constraints of each new dimension are checked before it replaces the
+    published one; a staged key repeated is rejected.
     """
     def load(spec) -> tuple[int, int]:
         stage = wh.read("silver", spec.staging).select(spec.business_key, *spec.attrs)
@@ -214,45 +219,41 @@ def gold_dimension_load(wh: Warehouse, effective_at: datetime) -> dict[str, tupl
         dim = wh.read("gold", spec.table).select(*spec.columns)
         new_dim, counts = scd2_merge(stage, dim, spec, effective_at)
         c = counts.first()
-        check_one_current(new_dim, spec.business_key, spec.table)
-        wh.publish(new_dim, "gold", spec.table)
+        wh.publish(new_dim, "gold", spec.table,
+                   check=lambda df: q.require(q.dimension_constraints(spec, df), spec.table))
         return int(c["inserted"]), int(c["updated"])
 
     # The six dimensions are independent tables, so they load at the same time.
     return run_all({spec.table: (lambda sp=spec: load(sp)) for spec in g.DIMENSIONS})
 
 
-def check_one_current(dim: DataFrame, business_key: str, table: str) -> None:
-    dup = (current_rows(dim).groupBy(business_key).count().filter(F.col("count") > 1).limit(1).count())
-    if dup:
-        raise DuplicateKeyError(f"{table}: a business key has more than one current row")
-
-
-class PrimaryKeyError(ValueError):
-    """A fact's key repeats or is NULL, so the fact is not published."""
-
-
 def gold_fact_load(wh: Warehouse) -> dict[str, int]:
-    """Calendar and both facts from staging and current dimensions, replacing old contents."""
+    """Calendar and both facts from staging and current dimensions, replacing old contents.
+
+    A fact that breaks a constraint is not published. Business keys without a current dimension row are logged.
+    """
     spark = wh.spark
     stg_sales = wh.read("silver", "stg_fact_sales")
     stg_inv = wh.read("silver", "stg_fact_invoices")
+    for name, stage in (("factsales", stg_sales), ("factinvoices", stg_inv)):
+        amounts = stage.agg(*q.out_of_range(q.FACT_KEYS[name][2])).first().asDict()
+        if any(amounts.values()):
+            raise q.ConstraintError(f"{name}: amounts out of range {amounts}")
     dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
     sales = g.fact_sales(g.fact_sales_with_keys(stg_sales, dims))
     invoices = g.fact_invoices(g.fact_invoices_with_keys(stg_inv, dims))
     if stg_sales.isEmpty() or stg_inv.isEmpty():
         sales, invoices = sales.limit(0), invoices.limit(0)
 
-    def publish_fact(name: str, df: DataFrame, key: str) -> None:
-        bad = df.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1)).limit(1).count()
-        if bad:
-            raise PrimaryKeyError(f"{name}: {key} is NULL or repeated")
-        wh.publish(g.with_year_partition(df), "gold", name, partition_by=[g.YEAR_PARTITION],
-                   sort_within=["datekey"])
+    def publish_fact(name: str, df: DataFrame) -> None:
+        wh.publish(g.with_year_partition(df), "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=["datekey"],
+                   check=lambda rows: q.require(q.fact_constraints(wh, name, rows), name))
 
-    run_all({"dimdate": lambda: wh.publish(g.dim_date(spark, stg_inv), "gold", "dimdate"),
-             "factsales": lambda: publish_fact("factsales", sales, "saleskey"),
-             "factinvoices": lambda: publish_fact("factinvoices", invoices, "invoicefactkey")})
+    wh.publish(g.dim_date(spark, stg_inv), "gold", "dimdate")
+    run_all({"factsales": lambda: publish_fact("factsales", sales),
+             "factinvoices": lambda: publish_fact("factinvoices", invoices)})
+    for row in q.unmapped_keys(wh).filter("unmapped > 0").collect():  # one row per key column
+        log.warning("%s: %d staged rows have no current dimension row", row.relation, row.unmapped)
     return {t: wh.read("gold", t).count() for t in ("dimdate", "factsales", "factinvoices")}
 
 
@@ -267,12 +268,13 @@ class FullRun:
     load_times: list[datetime]
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> tuple[Warehouse, FullRun]:
-    """Setup, four incremental runs, then per daily extract: bronze, silver, gold dimensions; then facts."""
+def build_warehouse(spark: SparkSession, source_dir: str, root: str,
+                    cutoffs: Sequence[datetime] = INCREMENT_CUTOFFS) -> tuple[Warehouse, FullRun]:
+    """Setup, an incremental run per cutoff, then per daily extract: bronze, silver, gold dimensions; then facts."""
     wh = Warehouse(spark, root)
     src = Sources(spark, source_dir)
     warehouse_setup(wh)
-    increments = run_increments(wh, src)
+    increments = run_increments(wh, src, cutoffs)
     extracts = snapshot_extracts(src)
     times = load_times_of(extracts) or [datetime(2016, 5, 31, 2, 0)]
     loads, dim_counts = [], []
@@ -298,7 +300,3 @@ def incremental_reset(wh: Warehouse) -> list[tuple[str, int, int]]:
     kept = read_ledger(wh).filter(~F.col("table_name").isin(names))
     wh.publish(kept, LEDGER_LAYER, LEDGER)
     return [(t, before[t], wh.read(layer, t).count()) for layer, t in targets]
-
-
-def watermark_default() -> date:
-    return date(1900, 1, 1)

@@ -9,12 +9,13 @@ alone pass. A check that raises counts as one failing row.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warestar.operators.scd2 import current_rows
+from warestar.operators.scd2 import DimensionSpec, current_rows
 from warestar.plans import gold as g
 from warestar.plans.ledger import ERROR, LEDGER, LEDGER_LAYER, read_ledger
 from warestar.plans.parallel import run_all
@@ -75,6 +76,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _orphans(wh: Warehouse, fact: DataFrame, col: str, dim: str, key: str) -> DataFrame:
+    used = fact.select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull())
+    d = wh.read("gold", dim)
+    keys = (d if dim == "dimdate" else current_rows(d)).select(F.col(key).alias("_k"))
+    return used.join(keys, "_k", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("orphans"))
+
+
 def orphan_keys(wh: Warehouse, relations: tuple[str, ...] | None = None) -> DataFrame:
     """Fact rows whose non-NULL key matches no current dimension row (any calendar row for dates)."""
     parts = []
@@ -82,12 +90,7 @@ def orphan_keys(wh: Warehouse, relations: tuple[str, ...] | None = None) -> Data
         name = f"{fact}.{col}"
         if relations is not None and name not in relations:
             continue
-        f = wh.read("gold", fact).select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull())
-        d = wh.read("gold", dim)
-        d = d if dim == "dimdate" else current_rows(d)
-        keys = d.select(F.col(key).alias("_k"))
-        parts.append(f.join(keys, "_k", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("orphans"))
-                      .select(F.lit(name).alias("relation"), "orphans"))
+        parts.append(_orphans(wh, wh.read("gold", fact), col, dim, key).select(F.lit(name).alias("relation"), "orphans"))
     return _union(parts)
 
 
@@ -188,47 +191,76 @@ def date_coverage(wh: Warehouse) -> DataFrame:
 
 # ------------------------------------------------------------------ constraints
 
-def constraint_violations(wh: Warehouse) -> DataFrame:
-    """Declared constraints of the nine gold tables, one row per table and constraint."""
-    parts = []
+FACT_KEYS = {"factsales": ("saleskey", "stg_fact_sales", ("unitprice", "taxamount", "extendedprice", "lineprofit")),
+             "factinvoices": ("invoicefactkey", "stg_fact_invoices", ("invoiceamount", "outstandingbalance"))}
 
-    def row(table: str, name: str, count: DataFrame) -> None:
-        parts.append(count.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                                  F.col("v").cast("long").alias("violations")))
 
-    def pk(df: DataFrame, key: str) -> DataFrame:
-        dup = df.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1))
-        return dup.agg(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("count")).otherwise(1)), F.lit(0))
-                       .alias("v"))
+class ConstraintError(ValueError):
+    """A new table version breaks a declared constraint, so it is not published."""
 
-    for spec in g.DIMENSIONS:
-        d = wh.read("gold", spec.table)
-        row(spec.table, "pk", pk(d, spec.surrogate_key))
-        for col in (spec.business_key, "version", "date_from"):
-            row(spec.table, f"not_null:{col}", d.agg(F.count_if(F.col(col).isNull()).alias("v")))
-        for col in spec.attrs:
-            if dict(d.dtypes)[col] == "string":
-                limit = 50 if col == "salesterritory" else 255
-                row(spec.table, f"length:{col}", d.agg(F.count_if(F.length(col) > limit).alias("v")))
-        dups = current_rows(d).groupBy(spec.business_key).count().filter(F.col("count") > 1)
-        row(spec.table, "one_current", dups.agg(F.count(F.lit(1)).alias("v")))
-    row("dimdate", "pk", pk(wh.read("gold", "dimdate"), "datekey"))
-    orphans = {r: c for r, c in ((f"{f}.{c}", None) for f, c, _, _ in FACT_FOREIGN_KEYS)}
-    fk = orphan_keys(wh)
-    for fact, key, money in (("factsales", "saleskey", ("unitprice", "taxamount", "extendedprice", "lineprofit")),
-                             ("factinvoices", "invoicefactkey", ("invoiceamount", "outstandingbalance"))):
-        f = wh.read("gold", fact)
-        row(fact, "pk", pk(f, key))
-        for rel in orphans:
-            if rel.startswith(fact + "."):
-                col = rel.split(".", 1)[1]
-                row(fact, f"fk:{col}", fk.filter(F.col("relation") == rel).select(F.col("orphans").alias("v")))
-        for col in money:
-            bad = F.col(col).try_cast("decimal(10,2)").isNull() & F.col(col).isNotNull()
-            row(fact, f"range:{col}", f.agg(F.count_if(bad).alias("v")))
+
+def _bad_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows without a key, plus keys that repeat."""
+    counts = df.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1))
+    return counts.agg(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("count")).otherwise(1)), F.lit(0)).alias("v"))
+
+
+def out_of_range(columns: Sequence[str]) -> list[Column]:
+    """Per column, the number of amounts that do not fit the money type of the facts."""
+    return [F.count_if(F.col(c).try_cast(g.FACT_MONEY).isNull() & F.col(c).isNotNull()).alias(f"range:{c}")
+            for c in columns]
+
+
+def _unpivot(df: DataFrame, counts: list[Column], names: list[str]) -> DataFrame:
+    """One row per count, all taken in a single pass over the table."""
+    row = df.agg(*counts)
+    return row.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("constraint_name"), F.col(f"`{n}`").cast("long").alias("violations"))
+        for n in names])).alias("c")).select("c.*")
+
+
+def _named(count: DataFrame, name: str) -> DataFrame:
+    return count.select(F.lit(name).alias("constraint_name"), F.col("v").cast("long").alias("violations"))
+
+
+def dimension_constraints(spec: DimensionSpec, dim: DataFrame) -> DataFrame:
+    """Key, completeness, text length and single current row of a dimension."""
+    checks = {f"not_null:{c}": F.count_if(F.col(c).isNull()) for c in (spec.business_key, "version", "date_from")}
+    for col in spec.attrs:
+        if dict(dim.dtypes)[col] == "string":
+            checks[f"length:{col}"] = F.count_if(F.length(col) > (50 if col == "salesterritory" else 255))
+    repeated = current_rows(dim).groupBy(spec.business_key).count().filter(F.col("count") > 1)
+    return _union([_named(_bad_keys(dim, spec.surrogate_key), "pk"),
+                   _unpivot(dim, [c.alias(n) for n, c in checks.items()], list(checks)),
+                   _named(repeated.agg(F.count(F.lit(1)).alias("v")), "one_current")])
+
+
+def fact_constraints(wh: Warehouse, table: str, fact: DataFrame) -> DataFrame:
+    """Key and foreign keys of a fact, and the range of the staged amounts it was made from."""
+    key, staging, money = FACT_KEYS[table]
+    parts = [_named(_bad_keys(fact, key), "pk")]
+    for name, col, dim, dim_key in FACT_FOREIGN_KEYS:
+        if name == table:
+            parts.append(_named(_orphans(wh, fact, col, dim, dim_key).select(F.col("orphans").alias("v")), f"fk:{col}"))
+    parts.append(_unpivot(wh.read("silver", staging), out_of_range(money), [f"range:{c}" for c in money]))
     return _union(parts)
 
 
+def require(constraints: DataFrame, table: str) -> None:
+    """Raise when any constraint of the table is violated."""
+    broken = constraints.filter("violations > 0").collect()  # one row per constraint at most
+    if broken:
+        raise ConstraintError(f"{table}: " + ", ".join(f"{r.constraint_name} ({r.violations})" for r in broken))
+
+
+def constraint_violations(wh: Warehouse) -> DataFrame:
+    """Declared constraints of the nine gold tables, one row per table and constraint."""
+    tables = {spec.table: dimension_constraints(spec, wh.read("gold", spec.table)) for spec in g.DIMENSIONS}
+    tables["dimdate"] = _named(_bad_keys(wh.read("gold", "dimdate"), "datekey"), "pk")
+    tables |= {t: fact_constraints(wh, t, wh.read("gold", t)) for t in FACT_KEYS}
+    return _union([df.select(F.lit(t).alias("table_name"), "constraint_name", "violations") for t, df in tables.items()])
+
+
 # ------------------------------------------------------------------ gate
 
 REPORT_SCHEMA = "check string, target string, value string, status string"
@@ -322,10 +354,6 @@ def table_inventory(wh: Warehouse) -> DataFrame:
         "layer", "table_name")
 
 
-def ledger_errors(wh: Warehouse) -> int:
-    return read_ledger(wh).filter(F.col("status") == ERROR).count()
-
-
 __all__ = ["orphan_keys", "unmapped_keys", "duplicate_current", "null_percent", "reconcile_counts",
            "layer_counts", "date_coverage", "constraint_violations", "quality_gate", "table_inventory",
            "LEDGER_LAYER"]

@@ -3,6 +3,8 @@
 Dimension staging reads the live rows of one snapshot (the newest extract);
 fact staging reads the loaded increments. Each function is a pure
 ``DataFrame -> DataFrame`` transform; :func:`build_staging` assembles them.
+Exact copies of a staged row are dropped. A key that repeats with different
+values stays, so that the dimension load can reject it.
 """
 
 from __future__ import annotations
@@ -19,16 +21,10 @@ from warestar.operators.changes import latest_per_key
 COUNTRY_NAME_COLUMNS = ("ountryname", "countryname")
 
 
-def _one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Within one extract a key is unique; copies are dropped defensively."""
-    return df.dropDuplicates([key])
-
-
 def stg_employees(people: DataFrame) -> DataFrame:
     """Every person of the extract: cleaned full name and the salesperson flag."""
-    return _one_per_key(people, "personid").select(
-        F.col("personid").cast("long"), clean_str("fullname").alias("fullname"),
-        F.col("issalesperson").cast("int"))
+    return people.select(F.col("personid").cast("long"), clean_str("fullname").alias("fullname"),
+                         F.col("issalesperson").cast("int")).distinct()
 
 
 def stg_customers(customers: DataFrame, categories: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def stg_customers(customers: DataFrame, categories: DataFrame) -> DataFrame:
     cats = (categories.select(
         F.col("customercategoryid").alias("_catid"),
         clean_str("customercategoryname").alias("category")).dropDuplicates(["_catid"]))
-    cust = _one_per_key(customers, "customerid")
+    cust = customers.select("customerid", "customername", "customercategoryid", "deliverycityid").distinct()
     return (cust.join(cats, cust["customercategoryid"] == cats["_catid"], "left")
                 .select(F.col("customerid").cast("long"), clean_str("customername").alias("customername"),
                         "category", F.col("deliverycityid").cast("long")))
@@ -58,7 +54,7 @@ def stg_locations(cities: DataFrame, states: DataFrame, countries: DataFrame) ->
         clean_str("salesterritory").alias("salesterritory")).dropDuplicates(["_stateid"]))
     co = (countries.select(
         F.col("countryid").alias("_cid"), clean_str(name_col).alias("country")).dropDuplicates(["_cid"]))
-    city = _one_per_key(cities, "cityid")
+    city = cities.select("cityid", "cityname", "stateprovinceid").distinct()
     return (city.join(st, city["stateprovinceid"] == st["_stateid"], "left")
                 .join(co, F.col("_countryid") == co["_cid"], "left")
                 .select(F.col("cityid").cast("long").alias("locationid"),
@@ -67,16 +63,15 @@ def stg_locations(cities: DataFrame, states: DataFrame, countries: DataFrame) ->
 
 def stg_products(stockitems: DataFrame) -> DataFrame:
     """Products with cleaned name and brand (a blank brand becomes NULL)."""
-    return _one_per_key(stockitems, "stockitemid").select(
-        F.col("stockitemid").cast("long"), clean_str("stockitemname").alias("stockitemname"),
-        clean_str("brand").alias("brand"))
+    return stockitems.select(F.col("stockitemid").cast("long"), clean_str("stockitemname").alias("stockitemname"),
+                             clean_str("brand").alias("brand")).distinct()
 
 
 def stg_lookup(spark: SparkSession, df: DataFrame | None, key: str, name: str) -> DataFrame:
     """Id and cleaned name of a small lookup table; empty when the source is missing."""
     if df is None:
         return spark.createDataFrame([], f"{key} int, {name} string")
-    return _one_per_key(df, key).select(F.col(key).cast("int"), clean_str(name).alias(name))
+    return df.select(F.col(key).cast("int"), clean_str(name).alias(name)).distinct()
 
 
 def loaded_invoices(invoices: DataFrame) -> DataFrame:
@@ -91,8 +86,8 @@ def loaded_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def customer_cities(customers_live: DataFrame) -> DataFrame:
-    return _one_per_key(customers_live, "customerid").select(
-        F.col("customerid").alias("_cust"), F.col("deliverycityid").cast("long").alias("deliverycityid"))
+    return customers_live.select(F.col("customerid").alias("_cust"), F.col("deliverycityid").cast("long")
+                                 .alias("deliverycityid")).dropDuplicates(["_cust"])
 
 
 SALES_COLUMNS = ["saleskey", "invoiceid", "invoicedate", "salespersonpersonid", "accountspersonid",
@@ -185,7 +180,9 @@ def stg_fact_invoices(invoices: DataFrame, customers_live: DataFrame, sales_stag
     Unsettled invoices get delay 0 and no receivables a balance of 0; the
     amount stays NULL for an invoice without loaded lines.
     """
-    heads = loaded_invoices(invoices)
+    heads = loaded_invoices(invoices.select(
+        "invoiceid", "invoicedate", "salespersonpersonid", "accountspersonid", "customerid", "deliverymethodid",
+        "lasteditedwhen"))
     amounts = invoice_amounts(sales_stage)
     cities = customer_cities(customers_live)
     out = heads.join(amounts, "invoiceid", "left")

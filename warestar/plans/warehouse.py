@@ -2,8 +2,9 @@
 
 A table lives in ``<root>/<layer>/<table>/``. Tables that are replaced as a
 whole (staging, dimensions, facts) are written to a new version folder
-``v<n>`` and become visible once Spark's commit marks it complete, so readers
-never see half a table and a table can be rebuilt from its own contents.
+``v<n>``, checked there if the caller asks for it, and become visible with
+their schema file, so readers never see half a table or a rejected one and a
+table can be rebuilt from its own contents.
 Append-only tables (change logs, increments, the ledger) are plain folders
 written with ``mode("append")``.
 
@@ -14,6 +15,7 @@ HDFS, object stores and local disks.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -94,7 +96,7 @@ class Warehouse:
         for name in self.list_dirs(base):
             if not (name.startswith("v") and name[1:].isdigit()):
                 continue
-            if complete and not self.exists(f"{base}/{name}/{SUCCESS_MARKER}"):
+            if complete and not self.exists(f"{base}/{name}/{SCHEMA_FILE}"):
                 continue
             out.append(int(name[1:]))
         return sorted(out)
@@ -127,9 +129,12 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
     def publish(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> str:
+                sort_within: list[str] | None = None, check: Callable[[DataFrame], None] | None = None) -> str:
         """Write ``df`` as the table's next version and make it current.
 
+        ``check`` gets the written rows and raises to reject them; the previous version then stays current.
+        ``sort_within`` orders the rows of each file.
+
         The previous version is read lazily by ``df`` itself when a table is
         rebuilt from its own rows, so it is removed only after the new one is
         complete, and only when this object wrote it.
@@ -139,13 +144,20 @@ class Warehouse:
         # Number past any folder a failed attempt may have left behind.
         started = self._versions(layer, table, complete=False)
         path = f"{self.table_dir(layer, table)}/v{(started[-1] + 1) if started else 1}"
-        writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
+        # The writer sorts by the partition columns itself unless the rows already are, which would undo this order.
+        writer_df = df.sortWithinPartitions(*(partition_by or []), *sort_within) if sort_within else df
         writer = writer_df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.write_text(f"{path}/{SCHEMA_FILE}", df.schema.json())
         self._made.add(path)
+        if check is not None:
+            try:
+                check(self.spark.read.schema(df.schema).parquet(path))
+            except Exception:
+                self._remove_own(path)
+                raise
+        self.write_text(f"{path}/{SCHEMA_FILE}", df.schema.json())
         if prev:
             self._remove_own(prev)
         return path

@@ -54,11 +54,6 @@ SPECS = {s.name: s for s in SOURCE_TABLES}
 SNAPSHOT_TABLES = tuple(s for s in SOURCE_TABLES if s.is_snapshot)
 INCREMENTAL_TABLES = tuple(s for s in SOURCE_TABLES if not s.is_snapshot)
 
-# Lookup tables whose size is fixed by the business (a few thousand rows at
-# most) and therefore safe to broadcast; each is still size-checked first.
-FIXED_TABLES = ("countries", "stateprovinces", "cities", "customercategories",
-                "deliverymethods", "paymentmethods")
-
 
 def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -69,6 +64,19 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(source_dir, name))
 
 
+def source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """The folder with each table's size, file count and time of change: it differs once rows are added."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    state = [source_dir.rstrip("/")]
+    for spec in SOURCE_TABLES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_path(source_dir, spec.name))
+        fs = path.getFileSystem(hadoop)
+        if fs.exists(path):
+            size = fs.getContentSummary(path)
+            state.append((spec.name, size.getLength(), size.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
 class Sources:
     """Lazy access to the source tables of one folder."""
 

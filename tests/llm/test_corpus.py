@@ -7,16 +7,21 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from warestar.llm import contamination, language, lines, neardup, packing, quality, repeats, surrogates, topk
 from warestar.llm.blocks import blocks
 from warestar.llm.editdistance import within
 from warestar.llm.pages import extract, fit
+from warestar.llm.texts import pieces
+from warestar.llm.tokens import WordTokens
 
 WORDS = "time river stone cloud paper green seven walk light door winter table music north apple bridge".split()
 SCHEMA = "doc_id long, text string, n_chars int, row_key string, document string, component int"
@@ -118,6 +123,14 @@ def test_near_duplicates_are_grouped_and_others_are_not(spark):
     assert groups == {**{k: k % 6 for k in range(12)}, 12: 12}
 
 
+def test_one_near_duplicate_stays_where_ids_are_missing_or_repeated(spark):
+    texts = [(k, " ".join([*prose(s, 120).split()[:60], str(k), *prose(s, 120).split()[60:]])) for s in (40, 41) for k in range(3)]
+    for ids in ([None] * 6, [7] * 6, [None, 7, 7, None, None, 7]):
+        docs = spark.createDataFrame([(i, t) for i, (_, t) in zip(ids, texts, strict=True)], "doc_id long, text string")
+        kept = [r.text for r in neardup.keep_one_of_each(spark, docs, "").collect()]
+        assert len(kept) == 2 and len({t[:20] for t in kept}) == 2
+
+
 def test_benchmark_passages_are_found(spark):
     items = [prose(k, 40) for k in range(3)]
     close = items[1].split()
@@ -148,6 +161,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert found == expected
 
 
+def test_token_ids_equal_those_of_the_tokenizer(spark):
+    path = packing.tokenizer_path()
+    tokenizer = Tokenizer.from_file(path)
+    odd = ["", " ", "it's 'll we'LL o'clock 'twas ''s", "a1b22 3.14", "ÀÉ×÷ß ſ K İ", "a\u00a0b\u2028c\u0085d", "\x00\x1c\x1f\x7f", "<|endoftext|> <|x", "日本語 кот",
+           "e\u0301 \ufb01", "tab\there\n\nend", "don't", "'", "x'", "a'sb", "'re've", "\u00aa\u00b2\u00bd", "_a_ $5.00", *(prose(k, 50) for k in range(3))]
+    texts = odd + [r.text or "" for r in spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("text").collect()]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    encoder = WordTokens(path)
+    found = [ids.tolist() for piece in pieces([batch]) for ids in encoder.encode(piece.data, piece.bounds)]
+    for text, ids in zip(texts, found, strict=True):
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text[:100]
+
+
 def test_packing_keeps_every_token_once_without_gaps(spark):
     docs = odd_docs(spark, tuple(prose(k, 50 * k) for k in range(30)))
     rows = packing.pack(docs, packing.tokenizer_path()).toPandas()

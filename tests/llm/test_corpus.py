@@ -123,6 +123,27 @@ def test_near_duplicates_are_grouped_and_others_are_not(spark):
     assert groups == {**{k: k % 6 for k in range(12)}, 12: 12}
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_near_duplicates_of_a_long_chain_equal_brute_force(spark, monkeypatch, block):
+    """Texts on one template, of which each is similar only to the few before and after it, with gaps in between."""
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    draw, now, texts = random.Random(5), prose(30, 200).split(), []
+    for k in range(240):
+        for _ in range(9 if k % 12 == 0 else 2):
+            now[draw.randrange(60)] = f"new{draw.randrange(10 ** 6)}"
+        texts.append(" ".join(now))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarities = neardup.rarity(docs)
+    above = list(range(len(texts)))
+    for i in range(len(texts)):
+        rows = pa.RecordBatch.from_pydict({"one": [texts[i]] * i, "two": texts[:i]}) if i else None
+        for j in np.flatnonzero(neardup.similarities(rows, rarities) >= neardup.SIMILARITY) if i else []:
+            old, new = max(above[i], above[j]), min(above[i], above[j])
+            above = [new if x == old else x for x in above]
+    assert 1 < len(set(above)) < len(texts)
+    assert {r.doc_id: r.group_id for r in neardup.near_duplicates(docs).collect()} == dict(enumerate(above))
+
+
 def test_one_near_duplicate_stays_where_ids_are_missing_or_repeated(spark):
     texts = [(k, " ".join([*prose(s, 120).split()[:60], str(k), *prose(s, 120).split()[60:]])) for s in (40, 41) for k in range(3)]
     for ids in ([None] * 6, [7] * 6, [None, 7, 7, None, None, 7]):

@@ -114,6 +114,16 @@ def test_lines_equal_brute_force(spark, monkeypatch, compared):
     assert {r.document.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()} == expected
 
 
+def test_only_near_copies_of_one_document_keep_repeated_lines(spark):
+    line = [prose(200 + k, 12) for k in range(60)]
+    texts = [line[:10], line[10:20], [*line[:10], line[20]],  # the third is a near copy of the first
+             [*line[:7], *line[21:24]], [*line[:3], *line[10:13], line[24]],  # shares much with one or two, but is no copy
+             [line[10], *line[30:39]], [line[10], *line[30:39], line[40]]]  # a near copy, but for a line that both have from elsewhere
+    docs = spark.createDataFrame([(k, "\n".join(t), 0) for k, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    found = {r.doc_id: r.text.split("\n") for r in lines.drop_repeated_lines(spark, docs, "").collect()}
+    assert found == dict(enumerate([*texts[:3], line[21:24], [line[24]], line[30:39], [*line[30:39], line[40]]]))
+
+
 def test_near_duplicates_are_grouped_and_others_are_not(spark):
     base = [prose(k, 120) for k in range(20, 26)]
     near = [" ".join([*b.split()[:60], "changed", *b.split()[61:]]) for b in base]

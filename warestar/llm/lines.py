@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from warestar.llm.components import connected_components
 from warestar.llm.editdistance import within
+from warestar.llm.neardup import SIMILARITY, rarity, similar
 from warestar.llm.storage import row_key, stored
 from warestar.llm.texts import SpanHashes, mix, pieces, spans_where
 
@@ -132,30 +133,51 @@ def near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     return pairs.distinct().join(one, "a").join(two, "b").mapInArrow(_verified, "a long, b long")
 
 
-def _without(spare_copies: bool):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            texts, counts = [], []
-            for text, repeated in zip(piece.rows.column("text").to_pylist(), piece.rows.column("repeated").to_pylist(), strict=True):
-                lines = [] if text is None else text.split("\n")
-                gone = set(repeated or ())
-                if spare_copies and 2 * sum(len(lines[i]) for i in gone) > len(text or ""):
-                    gone = set()
-                texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
-                counts.append((len(lines), len(gone)))
-            n, gone = zip(*counts, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [piece.rows.column("document"), pa.array(texts, pa.string()), pa.array(n, pa.int64()), pa.array(gone, pa.int64())],
-                ["document", "text", "n_lines", "n_removed"])
-    return remove
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches):
+        texts, counts = [], []
+        for text, repeated in zip(piece.rows.column("text").to_pylist(), piece.rows.column("repeated").to_pylist(), strict=True):
+            lines = [] if text is None else text.split("\n")
+            gone = set(repeated or ())
+            texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
+            counts.append((len(lines), len(gone)))
+        n, gone = zip(*counts, strict=True)
+        yield pa.RecordBatch.from_arrays(
+            [piece.rows.column("document"), pa.array(texts, pa.string()), pa.array(n, pa.int64()), pa.array(gone, pa.int64())],
+            ["document", "text", "n_lines", "n_removed"])
+
+
+def _cut_texts(rows: DataFrame) -> DataFrame:
+    """(document, text, n_lines, n_removed) for rows (document, text, repeated)."""
+    return rows.select("document", "text", "repeated").mapInArrow(
+        _without, f"document {rows.schema['document'].dataType.simpleString()}, text string, n_lines long, n_removed long")
+
+
+def near_copies(keyed: DataFrame, places: DataFrame, marks: DataFrame) -> DataFrame:
+    """(row_key, source): documents that are near copies of the one in which most of their lines first stand.
+
+    `marks` has the repeated lines (row_key, line, source). What counts is the similarity of what is left of both
+    documents without the lines that either has from elsewhere, as that is what a search for near duplicates will see.
+    """
+    total = places.groupBy("row_key").agg(F.count_distinct("line").alias("total"))
+    main = marks.where("row_key != source").groupBy("row_key", "source").agg(F.count_distinct("line").alias("n")).groupBy("row_key").agg(
+        F.max(F.struct("n", "source")).alias("main"))
+    likely = stored(main.join(total, "row_key").where("2 * main.n > total").select("row_key", "main.source"), "likely-copies")
+    nodes = likely.select("row_key").union(likely.select("source")).distinct()
+    foreign = marks.join(likely.withColumnRenamed("source", "copied"), "row_key", "left").where("copied is null or source != copied").groupBy(
+        "row_key").agg(F.collect_set("line").alias("repeated"))
+    left = keyed.join(nodes, "row_key", "left_semi").dropDuplicates(["row_key"]).join(foreign, "row_key", "left")
+    left = stored(_cut_texts(left.withColumn("document", F.struct("row_key"))).select(F.col("document.row_key").alias("text_key"), "text"), "left-texts")
+    pairs = likely.select(F.col("row_key").alias("a"), F.col("source").alias("b"))
+    return similar(pairs, left, rarity(keyed), SIMILARITY).select(F.col("a").alias("row_key"), F.col("b").alias("copied"))
 
 
 def without_repeated_lines(docs: DataFrame, spare_copies: bool = False) -> DataFrame:
     """(document, text, n_lines, n_removed): every document's other columns and its text without repeated lines.
 
     Of a class of lines, equal or linked by single edits, the first stays: the one in the document with the smallest id.
-    Null and empty texts stay as they are, and equal rows are treated alike. With `spare_copies`, a document of which
-    more than half would go is left whole, as it is a copy of another one rather than a text with repeated lines.
+    Null and empty texts stay as they are, and equal rows are treated alike. With `spare_copies`, a near copy of another
+    document keeps the lines that it has from there, so that it can still be found and dropped as a whole.
     """
     keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -166,12 +188,15 @@ def without_repeated_lines(docs: DataFrame, spare_copies: bool = False) -> DataF
     known = firsts.join(classes.withColumnRenamed("node", "line_key"), "line_key", "left").where(
         "n > 1 or component is not null").withColumn("component", F.coalesce("component", "line_key"))
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))
-    repeated = places.join(known.join(kept, "component").select("line_key", "kept"), "line_key").where(
-        "not (row_key = kept.row_key and line = kept.line)").groupBy("row_key").agg(F.collect_set("line").alias("repeated"))
+    marks = places.join(known.join(kept, "component").select("line_key", "kept"), "line_key").where(
+        "not (row_key = kept.row_key and line = kept.line)").select("row_key", "line", F.col("kept.row_key").alias("source"))
+    if spare_copies:
+        marks = stored(marks, "repeated-lines")
+        copies = stored(near_copies(keyed, places, marks), "near-copies")
+        marks = marks.join(copies, "row_key", "left").where("copied is null or source != copied")
+    repeated = marks.groupBy("row_key").agg(F.collect_set("line").alias("repeated"))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), "text", row_key().alias("row_key"))
-    rows = whole.join(repeated, "row_key", "left").select("document", "text", "repeated")
-    return rows.mapInArrow(_without(spare_copies), f"document {rows.schema['document'].dataType.simpleString()}, "
-                           "text string, n_lines long, n_removed long")
+    return _cut_texts(whole.join(repeated, "row_key", "left"))
 
 
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -181,7 +206,7 @@ def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without repeated lines but for copies of whole documents; their n_chars follows the text."""
+    """All documents, without repeated lines but for near copies of whole documents; their n_chars follows the text."""
     new = {"text": F.col("text"), "n_chars": F.length("text")}
     kinds = dict(docs.dtypes)
     return without_repeated_lines(docs, spare_copies=True).select(

@@ -174,6 +174,33 @@ def test_benchmark_passages_are_found(spark):
     assert found == {(0, 0): 200, (1, 1): 0}
 
 
+def test_passages_with_edited_edges_equal_brute_force(spark):
+    """Items whose first or last words are replaced or cut off, in documents of their own."""
+    def weights(words: list[str]) -> dict[tuple[str, ...], int]:
+        return {tuple(words[i:i + 5]): len("".join(words[i:i + 5])) for i in range(max(1, len(words) - 4))}
+
+    def similarity(a: dict, b: dict) -> float:
+        common = sum(w for r, w in a.items() if r in b)
+        return common / (sum(a.values()) + sum(b.values()) - common)
+
+    draw = random.Random(8)
+    items = [[f"w{draw.randrange(10 ** 6)}" for _ in range(draw.choice([12, 20, 40, 150]))] for _ in range(200)]
+    texts = []
+    for k, item in enumerate(items):
+        n = max(1, len(item) // 10)
+        other = [f"o{draw.randrange(10 ** 6)}" for _ in range(n + 5)]
+        texts.append([other + item[n:], item[:-n] + other, item[n:], item[:-n]][k % 4])
+    expected = set()
+    for k, (item, text) in enumerate(zip(items, texts, strict=True)):
+        asked = weights(item)
+        if max(similarity(weights(text[i:i + len(item)]), asked) for i in range(max(1, len(text) - len(item) + 1))) >= 0.8:
+            expected.add((k, k))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    assert len(expected) > 100
+    assert {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, benchmark).collect()} == expected
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_VECTORS", 60)
     monkeypatch.setattr(topk, "BLOCK_QUERIES", 3)

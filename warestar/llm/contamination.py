@@ -1,13 +1,9 @@
 """Passages of a benchmark in documents, found with built-in functions of Spark alone.
 
-Each stretch of a document that is as long as a benchmark item, and lies where a
-run of five words of that item says it should, gets a 64-bit SimHash. Items are
-filed under the four 16-bit blocks of their own fingerprint and under all blocks
-that differ in up to two bits. Two fingerprints that differ in at most eleven
-bits differ in at most two in one of the blocks, so looking up the four blocks
-of a stretch finds every item within that radius. The similarity of what is
-found is then computed exactly from runs of five words, each weighted by its
-length in characters.
+A stretch of a document that is similar to a benchmark item shares a run of five
+words with it. So each such run that a document holds says where a stretch as
+long as the item may lie. The similarity of the two is then computed exactly from
+runs of five words, each weighted by its length in characters.
 """
 
 from __future__ import annotations
@@ -19,9 +15,6 @@ from warestar.llm.storage import row_key, stored, whole_rows
 
 SIMILARITY = 0.8
 WORDS = 5
-BITS, BLOCKS, FLIPS = 64, 4, 2
-#: Fingerprints up to this far apart are always found.
-RADIUS = BLOCKS * (FLIPS + 1) - 1
 #: Runs of words of all items that are sent to every executor; with more, Spark picks another join.
 BROADCAST_RUNS = 1_000_000
 
@@ -49,73 +42,38 @@ def weighted_runs(words: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0))), run))
 
 
-def fingerprint(hashes: Column) -> Column:
-    """SimHash of the hashes of words: each bit is the one that most of them have there."""
-    def bit(so_far: Column, b: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("getbit", h, b).cast("int"))
-        return so_far.bitwiseOR(F.when(ones * 2 > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint")))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("bigint"), bit)
-
-
-def block(fingerprint: Column, number: int) -> Column:
-    """One block of a fingerprint, with its number in front."""
-    width = BITS // BLOCKS
-    return (F.shiftrightunsigned(fingerprint, number * width).bitwiseAND(F.lit((1 << width) - 1)) + (number << width)).cast("int")
-
-
-def described(rows: DataFrame) -> DataFrame:
-    """Add the fingerprint and the weighted runs of the words of each row.
-
-    Columns that a function reads more than once are made in a step before it, so that they are computed once.
-    """
-    return rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn(
-        "print", fingerprint(F.col("hashes"))).withColumn("weighted", weighted_runs(F.col("words"))).drop("hashes")
-
-
 def total_weight(weighted: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda n, r: n + r["weight"])
 
 
-def near_flips() -> list[int]:
-    """All ways to flip up to two bits of a block."""
-    return [m for m in range(1 << (BITS // BLOCKS)) if m.bit_count() <= FLIPS]
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(row_key, doc_id, item_id, start, similarity): the best stretch for each item that a document holds.
 
     `start` counts words. Null and empty texts and items match nothing. An item of fewer than five words is only found
     in a text of the same words.
     """
-    items = stored(described(benchmark.select("item_id", word_list(F.col("text")).alias("words")).where(
-        "size(words) > 0").withColumn("size", F.size("words"))), "items")
-    filed = stored(items.select("size", F.posexplode(runs(F.col("words"))).alias("at", "run")).distinct(), "item-runs")
+    items = stored(benchmark.select("item_id", word_list(F.col("text")).alias("words")).where("size(words) > 0").withColumn(
+        "size", F.size("words")).withColumn("asked", weighted_runs(F.col("words"))), "items")
+    filed = stored(items.select("item_id", "size", F.posexplode(runs(F.col("words"))).alias("at", "run")).distinct(), "item-runs")
+    asked = items.select("item_id", "asked")
     if filed.count() <= BROADCAST_RUNS:
-        filed = F.broadcast(filed)
+        filed, asked = F.broadcast(filed), F.broadcast(asked)
 
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     held = keyed.select("row_key", word_list(F.col("text")).alias("words")).select(
         "row_key", F.posexplode(runs(F.col("words"))).alias("place", "run"))
-    stretches = held.join(filed, "run").select("row_key", (F.col("place") - F.col("at")).alias("start"), "size").distinct()
-    stretches = stored(stretches.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("stretches")), "stretches")
+    stretches = held.join(filed, "run").select("row_key", (F.col("place") - F.col("at")).alias("start"), "size", "item_id").distinct()
+    stretches = stored(stretches.groupBy("row_key").agg(F.collect_set(F.struct("start", "size", "item_id")).alias("stretches")), "stretches")
 
     texts = keyed.join(stretches, "row_key").dropDuplicates(["row_key"]).select(
         "row_key", "doc_id", word_list(F.col("text")).alias("words"), "stretches")
     cut = texts.select("row_key", "doc_id", "words", F.explode("stretches").alias("s")).select(
         "row_key", "doc_id", "words", F.greatest(F.lit(0), F.least(F.col("s.start"), F.size("words") - F.col("s.size"))).alias("start"),
-        F.col("s.size").alias("size"))
-    cut = stored(described(cut.select("row_key", "doc_id", "start", F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))).drop(
-        "words"), "windows")
-
-    blocks = F.array(*[block(F.col("print"), k) for k in range(BLOCKS)])
-    index = items.select("item_id", F.col("print").alias("item_print"), F.explode(blocks).alias("own")).select(
-        "item_id", "item_print", F.explode(F.lit(near_flips())).alias("flip"), "own").select(
-        "item_id", "item_print", F.col("own").bitwiseXOR(F.col("flip")).alias("block"))
-    near = cut.select("row_key", "start", "print", F.explode(blocks).alias("block")).join(index, "block").where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("row_key", "start", "print", "item_id").distinct()
-
-    both = near.join(cut, ["row_key", "start", "print"]).join(items.select("item_id", F.col("weighted").alias("asked")), "item_id")
+        F.col("s.size").alias("size"), "s.item_id")
+    # Columns that a function reads more than once are made in a step before it, so that they are computed once.
+    cut = stored(cut.select("row_key", "doc_id", "start", "item_id", F.slice("words", F.col("start") + 1, F.col("size")).alias("words")).withColumn(
+        "weighted", weighted_runs(F.col("words"))).drop("words"), "windows")
+    both = cut.join(asked, "item_id")
     common = F.col("common")
     scored = both.withColumn("common", total_weight(F.array_intersect("weighted", "asked"))).withColumn(
         "similarity", common / (total_weight(F.col("weighted")) + total_weight(F.col("asked")) - common))

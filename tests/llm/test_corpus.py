@@ -257,6 +257,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert all(texts[k] == t for k, t in ((0, None), (1, ""), (6, "one two")))
 
 
+def test_all_mentions_of_a_name_are_replaced_alike(spark):
+    """The people and numbers are made up."""
+    texts = ["Mrs Emma Smith called. Smith said that Emma's line, 555.123.4567, was dead. SMITH", "Emma Louise Smith met Karen O'Brien-Jones. Then Jones left.",
+             "The Green River rose by 1.234.567.890 drops. Monday came.", "Write to Emma.Smith@site.org, Dr. Smith."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in surrogates.with_surrogates(docs, b"secret").collect()}
+    assert not any(x in " ".join(found.values()) for x in ("Emma", "Smith", "SMITH", "Louise", "Karen", "Brien", "Jones", "555.123"))
+    one, two = found[0].split(), found[1].split()
+    assert one[2] == one[4] == one[-1].capitalize() == two[2] and one[1] == two[0] == one[7].removesuffix("'s")
+    assert two[5].split("-")[1].strip(".") == two[7] and two[6] == "Then" and found[2] == texts[2]
+    rows = [name for row in surrogates.GIVEN_NAMES.values() for name in row.split()]
+    assert len(rows) == len(set(rows))
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     draw = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "eng", "och", "ing"]}

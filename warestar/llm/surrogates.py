@@ -1,7 +1,8 @@
 """Replacement of personal data by surrogates of the same kind.
 
 Mail addresses, phone, card and network numbers, passwords and names are found
-by their form. Each gets a surrogate that a secret key and the value determine,
+by their form; a name found once is also replaced where the text has only a part
+of it. Each gets a surrogate that a secret key and the value determine,
 so that one person or address is the same surrogate everywhere. Digits turn into
 digits, vowels into vowels and letters into letters of the same script; given
 names into given names of the same gender. All different values of the corpus
@@ -25,20 +26,36 @@ from warestar.llm.texts import pieces
 
 #: Given names by script and gender. A surrogate comes from the same row.
 GIVEN_NAMES = {
-    "latin female": "Anna Carmen Charlotte Claire Elena Emily Emma Hannah Isabel Julia Laura Lucia Maria Marie Olivia Paula Sarah Sophie",
-    "latin male": "Carlos Daniel David Felix Henri James Javier John Jonas Jules Louis Lukas Manuel Michael Pablo Paul Thomas William",
+    "latin female": "Anna Carmen Charlotte Claire Elena Emily Emma Hannah Isabel Julia Laura Lucia Maria Marie Olivia Paula Sarah Sophie "
+                    "Alice Amanda Amy Andrea Angela Anne Barbara Beatriz Birgit Camille Caroline Catherine Chloe Christina Christine Claudia "
+                    "Cristina Deborah Diana Donna Dorothy Elizabeth Eva Fatima Frieda Greta Heather Heidi Helen Ingrid Jane Janet Jennifer Jessica "
+                    "Joan Juliette Karen Katharina Katherine Kathleen Kimberly Lea Lena Linda Lisa Louise Manon Margaret Martha Mary Megan "
+                    "Melissa Mia Michelle Monika Nancy Nathalie Nicole Patricia Petra Pilar Priya Rachel Rebecca Rosa Ruth Sabine Sandra Sharon "
+                    "Silvia Stephanie Susan Susanne Teresa Ursula Valentina Valerie Yasmin Zoe",
+    "latin male": "Carlos Daniel David Felix Henri James Javier John Jonas Jules Louis Lukas Manuel Michael Pablo Paul Thomas William "
+                  "Adam Ahmed Alan Albert Alejandro Alexander Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernd Brian Charles "
+                  "Christopher Diego Donald Edward Emil Eric Etienne Fernando Francisco Frank Gary George Gregory Hans Harry Heinrich Henry Hugo "
+                  "Jack Jacob Jason Jean Jeffrey Jeremy Jorge Jose Joseph Joshua Juan Kenneth Kevin Klaus Larry Leon Luca Luis Marco Mario Mark "
+                  "Martin Matthew Maximilian Miguel Mohammed Nathan Nicholas Nicolas Oliver Oscar Patrick Pedro Peter Philip Pierre Rafael Raymond "
+                  "Richard Robert Ronald Ryan Samuel Scott Sebastian Simon Stefan Stephen Steven Theo Timothy Tobias Victor Vincent Walter Wolfgang",
     "cyrillic female": "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Софья Татьяна",
     "cyrillic male": "Александр Борис Виктор Дмитрий Иван Михаил Николай Олег Пётр Сергей",
 }
 ROWS = {name: row.split() for row in GIVEN_NAMES.values() for name in row.split()}
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora Sr Sra"
+TITLES = set("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split())
+#: Words of a name after its title, at most.
+NAME_WORDS = 4
 
-NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zà-öø-ÿа-яё]+"
+UPPER, LOWER = "[A-ZÀ-ÖØ-ÞА-ЯЁ]", "[a-zà-öø-ÿа-яё]"
+NAME = rf"{UPPER}(?:{LOWER}*['’]?{UPPER})?{LOWER}+"
 MAIL = re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|token|secret|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?([^\s\"',;]{6,})")
 NUMBER = re.compile(r"(?<![\w.])(?:\+\d|\(\d|\d)[\d ().-]{5,20}\d(?![\w])")
 ADDRESS = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}")
-PERSON = re.compile(rf"\b(?:(?:{'|'.join(TITLES.split())})\.? (?:({'|'.join(ROWS)}) )?|({'|'.join(ROWS)}) )({NAME})\b")
+DOTTED = re.compile(r"(?!\d{1,3}(?:\.\d{3})+$)\d{1,4}(?:\.\d{2,4}){2,4}")
+#: Capitalised words in a row, with initials and the small words of family names between them.
+CAPITALISED = re.compile(rf"\b{NAME}\b(?:(?:-|\.?(?: {UPPER}\.)* (?:(?:d[aeiu]|del|der|la|van|von) )*){NAME}\b)+")
+WORD = re.compile(rf"{NAME}\b")
 
 #: Characters that stand in for one another.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
@@ -46,6 +63,25 @@ ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
 HEX = "0123456789abcdef"
 
 
+def names(text: str) -> list[tuple[int, int]]:
+    """Places of the words of names that follow a title or begin with a known given name."""
+    found = []
+    for row in CAPITALISED.finditer(text):
+        words = [m.span() for m in WORD.finditer(text, *row.span())]
+        left, titled = 0, False
+        for k, (start, end) in enumerate(words):
+            word = text[start:end]
+            if k and not titled and text[words[k - 1][1]] == ".":
+                left = 0  # a new sentence
+            titled = word in TITLES
+            if titled:
+                left = NAME_WORDS
+            elif left or word in ROWS and k + 1 < len(words) and text[end] != ".":
+                left = (left or NAME_WORDS) - 1
+                found.append((start, end))
+    return found
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each entity, in order and apart."""
     found = []
@@ -59,12 +95,14 @@ def find(text: str) -> list[tuple[int, int, str]]:
                 found.append((*m.span(), "address"))
         elif 13 <= digits <= 19 and luhn(value):
             found.append((*m.span(), "card"))
-        elif value[0] in "+(" and 8 <= digits <= 15 or 9 <= digits <= 12 and re.search(r"\d[ ()-]+\d", value):
+        elif value[0] in "+(" and 8 <= digits <= 15 or 9 <= digits <= 12 and (re.search(r"\d[ ()-]+\d", value) or DOTTED.fullmatch(value)):
             found.append((*m.span(), "phone"))
-    for m in PERSON.finditer(text):
-        found += [(*m.span(g), kind) for g, kind in ((1, "given"), (2, "given"), (3, "family")) if m.group(g)]
+    known = {text[a:b] for a, b in names(text)}
+    if known:
+        parts = "|".join(re.escape(x) for x in sorted(known | {x.upper() for x in known}, key=len, reverse=True))
+        found += [(*m.span(), "given" if m.group().capitalize() in ROWS else "family") for m in re.finditer(rf"\b(?:{parts})\b", text)]
     out, end = [], 0
-    for entity in sorted(found):
+    for entity in sorted(found, key=lambda x: (x[0], -x[1])):  # a mail address before a name that it begins with
         if entity[0] >= end:
             out.append(entity)
             end = entity[1]
@@ -80,9 +118,10 @@ def luhn(number: str) -> bool:
 def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     """The surrogate of a value; capital letters, punctuation and lengths stay as they are."""
     if kind == "given":  # a shifted order of the row: different names stay different
-        row = ROWS[value]
+        row = ROWS[value.capitalize()]
         shift = 1 + int.from_bytes(hmac.digest(key, row[0].encode(), "sha256")[:4], "big") % (len(row) - 1)
-        return row[(row.index(value) + shift) % len(row)]
+        new = row[(row.index(value.capitalize()) + shift) % len(row)]
+        return new.upper() if value.isupper() else new
     seed = hmac.digest(key, f"{kind}:{attempt}:{value.lower()}".encode(), "sha256")
     stream = hashlib.shake_256(seed).digest(2 * len(value))
     draws = [int.from_bytes(stream[2 * k:2 * k + 2], "big") for k in range(len(value))]

@@ -174,6 +174,14 @@ def test_benchmark_passages_are_found(spark):
     assert found == {(0, 0): 200, (1, 1): 0}
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    texts = [prose(75, 30) + " Blue, whale " + prose(76, 30), "blue whale", "whale blue", "a blue whale", prose(77, 20) + " one two three four", "blue"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "blue whale"), (1, "one two three four"), (2, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.start for r in contamination.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 0): 30, (1, 0): 0, (3, 0): 1, (4, 1): 20}
+
+
 def test_passages_with_edited_edges_equal_brute_force(spark):
     """Items whose first or last words are replaced or cut off, in documents of their own."""
     def weights(words: list[str]) -> dict[tuple[str, ...], int]:

@@ -24,13 +24,13 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def runs(words: Column) -> Column:
-    """Hashes of all runs of five words, in order; one of all words where there are fewer, none where there are none."""
+def runs(words: Column, length: int = WORDS) -> Column:
+    """Hashes of all runs of so many words, in order; one of all words where there are fewer, none where there are none."""
     def run(i: Column) -> Column:
-        return F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)])
+        return F.xxhash64(*[F.get(words, i + k) for k in range(length)])
 
     return F.when(F.size(words) == 0, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - WORDS, F.lit(0))), run))
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0))), run))
 
 
 def weighted_runs(words: Column) -> Column:
@@ -49,8 +49,8 @@ def total_weight(weighted: Column) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(row_key, doc_id, item_id, start, similarity): the best stretch for each item that a document holds.
 
-    `start` counts words. Null and empty texts and items match nothing. An item of fewer than five words is only found
-    in a text of the same words.
+    `start` counts words. Null and empty texts and items match nothing. An item of fewer than five words is found
+    where a text has the same words in a row.
     """
     items = stored(benchmark.select("item_id", word_list(F.col("text")).alias("words")).where("size(words) > 0").withColumn(
         "size", F.size("words")).withColumn("asked", weighted_runs(F.col("words"))), "items")
@@ -62,6 +62,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARIT
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     held = keyed.select("row_key", word_list(F.col("text")).alias("words")).select(
         "row_key", F.posexplode(runs(F.col("words"))).alias("place", "run"))
+    for short in items.where(F.col("size") < WORDS).select("size").distinct().collect():
+        own = keyed.select("row_key", F.posexplode(runs(word_list(F.col("text")), short["size"])).alias("place", "run"))
+        held = held.unionByName(own.groupBy("row_key", "run").agg(F.min("place").alias("place")))  # the first place is enough
     stretches = held.join(filed, "run").select("row_key", (F.col("place") - F.col("at")).alias("start"), "size", "item_id").distinct()
     stretches = stored(stretches.groupBy("row_key").agg(F.collect_set(F.struct("start", "size", "item_id")).alias("stretches")), "stretches")
 

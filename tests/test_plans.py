@@ -77,8 +77,7 @@ def test_ordered_prefix_equals_global_window_for_any_input(spark, values, bucket
     rows = [(i, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "id int, v int")
     order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
-    got = ordered_prefix(df, order, F.col("v"), sums={"run": F.coalesce(F.col("v"), F.lit(0))},
-                         buckets=buckets)
+    got = ordered_prefix(df, order, sums={"run": F.coalesce(F.col("v"), F.lit(0))}, buckets=buckets)
     full = Window.orderBy(*order)
     want = df.select("id", F.row_number().over(full).alias("rank"),
                      F.sum(F.coalesce(F.col("v"), F.lit(0))).over(

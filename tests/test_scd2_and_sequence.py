@@ -91,7 +91,7 @@ def test_ordered_prefix_matches_global_window(spark, buckets):
     data = [(i, rng.choice([None, 5.0, 1.5, -3.0, 2.0, 2.0, 7.25]), rng.choice(["x", "y", None])) for i in range(200)]
     df = spark.createDataFrame(data, "id int, v double, s string")
     order = [F.col("v").desc_nulls_last(), F.col("s").asc_nulls_last(), F.col("id").asc()]
-    got = ordered_prefix(df, order, -F.col("v"), sums={"run": F.coalesce("v", F.lit(0.0))}, buckets=buckets)
+    got = ordered_prefix(df, order, sums={"run": F.coalesce("v", F.lit(0.0))}, buckets=buckets)
     w = Window.orderBy(*order)
     expect = df.select("id", F.row_number().over(w).alias("r"),
                        F.sum(F.coalesce("v", F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -103,7 +103,7 @@ def test_ordered_prefix_matches_global_window(spark, buckets):
 
 def test_ordered_prefix_with_groups(spark):
     df = spark.createDataFrame([(g, k) for g in (2, 1) for k in (30, 10, 20)], "g int, k long")
-    got = ordered_prefix(df, [F.col("g").asc(), F.col("k").asc()], F.col("k"), group_cols=["g"], buckets=4)
+    got = ordered_prefix(df, [F.col("g").asc(), F.col("k").asc()], buckets=4)
     assert sorted((r.g, r.k, r._rank) for r in got.collect()) == [
         (1, 10, 1), (1, 20, 2), (1, 30, 3), (2, 10, 4), (2, 20, 5), (2, 30, 6)]
 
@@ -123,3 +123,12 @@ def test_change_summary_from_published_dimensions_equals_replay(spark, data_root
                 want[(name, r["_load_no"])] = (r.inserted, r.updated)
         assert {k: v for k, v in got.items() if v != (0, 0)} == {k: v for k, v in want.items() if v != (0, 0)}
         assert len(got) == 6 * 3
+
+
+def test_equal_leading_values_spread_over_tasks(spark):
+    df = spark.range(20000).select(F.lit(1).alias("v"), "id")
+    got = ordered_prefix(df, [F.col("v").asc(), F.col("id").desc()], buckets=10)
+    assert got.where("_rank != 20000 - id").count() == 0
+    path = got.inputFiles()[0].rsplit("/", 1)[0]
+    sizes = [r["count"] for r in spark.read.parquet(path).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 4000

@@ -96,7 +96,7 @@ def scd2_merge(stage: DataFrame, dim: DataFrame, spec: DimensionSpec,
                                         .otherwise(F.col("date_to")))
                  .select(*spec.columns))
     top = dim.select(F.coalesce(F.max(sk), F.lit(0)).cast("long")).scalar()
-    ranked = ordered_prefix(moving, [F.col(bk).asc()], F.col(bk))
+    ranked = ordered_prefix(moving, [F.col(bk).asc()])
     opened = ranked.select(
         (top + F.col(RANK_COL)).cast("long").alias(sk), bk, *spec.attrs,
         (F.coalesce(F.col("_prev_version"), F.lit(0)) + 1).cast("int").alias("version"),
@@ -130,8 +130,7 @@ def scd2_replay(staged: DataFrame, spec: DimensionSpec, load_col: str = "_load_n
                 .withColumn("version", F.row_number().over(per_key).cast("int"))
                 .withColumn("date_from", F.col(effective_col).cast("timestamp_ntz"))
                 .withColumn("date_to", F.lead(F.col(effective_col)).over(per_key).cast("timestamp_ntz")))
-    ranked = ordered_prefix(versions, [F.col(load_col).asc(), F.col(bk).asc()], F.col(bk),
-                            group_cols=[load_col])
+    ranked = ordered_prefix(versions, [F.col(load_col).asc(), F.col(bk).asc()])
     return ranked.select(F.col(RANK_COL).cast("long").alias(sk), bk, *spec.attrs,
                          "version", "date_from", "date_to", load_col)
 

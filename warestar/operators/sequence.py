@@ -1,14 +1,13 @@
 """Global row numbers and running sums without a single-task window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
-task. Here rows are cut into ordered buckets on a numeric leading column
-(boundaries from a ``percentile_approx`` sketch), ranked and summed inside each bucket in
-parallel, and shifted by the totals of all earlier buckets. The bucket table
-has one row per bucket, so it is bounded and broadcast.
+task. Here rows are dealt by range over the whole sort key, so that many equal
+leading values still spread over tasks. Each row is written once with its
+bucket and its place in it, and then moved on by the totals of all earlier
+buckets, of which there is one row per bucket.
 
 The result equals ``row_number() OVER (ORDER BY ...)`` and
-``sum(...) OVER (ORDER BY ... ROWS UNBOUNDED PRECEDING)`` for the full order;
-the bucket boundaries only decide how the work is split.
+``sum(...) OVER (ORDER BY ... ROWS UNBOUNDED PRECEDING)`` for the full order.
 """
 
 from __future__ import annotations
@@ -18,76 +17,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANK_COL = "_rank"
-
-
-MAX_BUCKETS = 128
-
+from warestar.session import new_run_dir
 
-def _bucket_count(df: DataFrame) -> int:
-    try:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except Exception:
-        n = 8
-    return max(1, min(n, MAX_BUCKETS))
+RANK_COL = "_rank"
+#: Low bits of monotonically_increasing_id(): the row's place within its partition.
+PLACE_BITS = (1 << 33) - 1
 
 
-def ordered_prefix(df: DataFrame, order: Sequence[Column], lead: Column,
-                   group_cols: Sequence[str] = (), sums: dict[str, Column] | None = None,
+def ordered_prefix(df: DataFrame, order: Sequence[Column], sums: dict[str, Column] | None = None,
                    buckets: int | None = None) -> DataFrame:
     """Add ``_rank`` (1-based position in the full order) and running sums.
 
-    ``order`` is the complete sort order. ``group_cols`` are leading sort
-    columns of small cardinality (sorted ascending, before ``lead``). ``lead``
-    is a numeric expression, non-decreasing along ``order`` within a group,
-    with NULLs sorting last. ``sums`` maps output names to expressions whose
-    running total (this row and all earlier rows) is wanted.
+    ``order`` is the complete sort order; rows that tie in all of it are numbered
+    in any order. ``sums`` maps output names to expressions whose running total
+    (this row and all earlier rows) is wanted. Without ``buckets``, Spark chooses
+    how many there are. The rows are written to the shared folder, since range
+    bounds drawn a second time could differ.
     """
     sums = sums or {}
-    n = buckets or _bucket_count(df)
-    lead_name = "_lead"
-    staged = df.withColumn(lead_name, lead.cast("double"))
-    if n > 1:
-        # Bucket boundaries come from a quantile sketch evaluated as a scalar
-        # subquery inside the same job: at most n-1 doubles. The subquery is
-        # projected once as a column, so it is planned and run once; a row's
-        # bucket is the number of boundaries at or below its lead value.
-        probs = [i / n for i in range(1, n)]
-        bounds = staged.select(F.percentile_approx(lead_name, probs, 4 * n * 25)).scalar()
-        staged = staged.withColumn("_bounds", bounds)
-        inside = F.lit(0)
-        for i in range(n - 1):
-            inside = inside + F.when(F.col(lead_name) >= F.col("_bounds")[i], 1).otherwise(0)
-        bucket = F.when(F.col(lead_name).isNull(), F.lit(n + 1)).otherwise(inside)
-    else:
-        bucket = F.when(F.col(lead_name).isNull(), F.lit(1)).otherwise(F.lit(0))
-    part_cols = [*group_cols, "_bucket"]
-    sum_names = {name: "_v_" + name for name in sums}
-    # Each DataFrame call is analysed on the driver, so columns are added in
-    # as few calls as possible.
-    staged = staged.select(*[c for c in staged.columns if c != "_bounds"], bucket.cast("int").alias("_bucket"),
-                           *[v.alias(sum_names[k]) for k, v in sums.items()])
-
-    within = Window.partitionBy(*part_cols).orderBy(*order)
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = staged.withColumns({"_local_rank": F.row_number().over(within),
-                                 **{"_local_" + name: F.sum(tmp).over(running) for name, tmp in sum_names.items()}})
-
-    totals = staged.groupBy(*part_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.sum(tmp).alias("_tot_" + name) for name, tmp in sum_names.items()])
-    # One row per (group, bucket): a bounded table, so a global window is fine.
-    earlier = Window.orderBy(*[F.col(c).asc() for c in part_cols]).rowsBetween(
-        Window.unboundedPreceding, -1)
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
+    placed = dealt.sortWithinPartitions(*order).select(
+        *[F.col(f"`{c}`") for c in df.columns if c != RANK_COL and c not in sums],
+        F.spark_partition_id().alias("_bucket"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit(PLACE_BITS)) + 1).alias("_place"),
+        *[v.alias("_v_" + name) for name, v in sums.items()])
+    path = new_run_dir(spark, "ordered")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+
+    totals = placed.groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias("_cnt"), *[F.sum("_v_" + name).alias("_tot_" + name) for name in sums])
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *part_cols,
-        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_cnt_before"),
-        *[F.sum("_tot_" + name).over(earlier).alias("_before_" + name) for name in sum_names])
-    out = ranked.join(F.broadcast(offsets), part_cols, "left")
-    drop = {lead_name, "_bucket", "_local_rank", "_cnt_before", RANK_COL, *sums,
-            *sum_names.values(), *["_local_" + k for k in sum_names], *["_before_" + k for k in sum_names]}
-    return out.select(
-        *[c for c in out.columns if c not in drop],
-        (F.col("_cnt_before") + F.col("_local_rank")).cast("long").alias(RANK_COL),
-        *[(F.coalesce(F.col("_before_" + name), F.lit(0)) + F.col("_local_" + name)).alias(name)
-          for name in sum_names])
+        "_bucket", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_cnt_before"),
+        *[F.coalesce(F.sum("_tot_" + name).over(earlier), F.lit(0)).alias("_before_" + name) for name in sums])
+    within = Window.partitionBy("_bucket").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if sums:
+        placed = placed.withColumns({"_local_" + name: F.sum("_v_" + name).over(within) for name in sums})
+    kept = [F.col(f"`{c}`") for c in df.columns if c != RANK_COL and c not in sums]
+    return placed.join(offsets, "_bucket").select(
+        *kept, (F.col("_cnt_before") + F.col("_place")).alias(RANK_COL),
+        *[(F.col("_before_" + name) + F.col("_local_" + name)).alias(name) for name in sums])

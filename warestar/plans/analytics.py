@@ -183,8 +183,7 @@ def customer_revenue_pareto(star: DataFrame) -> DataFrame:
     groups = star.groupBy("customer", "category").agg(_money("extendedprice").alias("revenue"))
     total = groups.select(F.sum("revenue")).scalar()
     order = [F.col("revenue").desc_nulls_last(), *_asc("customer", "category")]
-    ranked = ordered_prefix(groups, order, -F.col("revenue").cast("double"),
-                            sums={"_cum": F.coalesce(F.col("revenue"), F.lit(0))})
+    ranked = ordered_prefix(groups, order, sums={"_cum": F.coalesce(F.col("revenue"), F.lit(0))})
     return ranked.select(
         "customer", "category", "revenue", F.col(RANK_COL).alias("rank"),
         (F.col("_cum").cast("double") / total.cast("double") * 100).alias("cum_pct")).orderBy("rank")

@@ -133,7 +133,7 @@ def test_near_duplicates_are_grouped_and_others_are_not(spark):
     assert groups == {**{k: k % 6 for k in range(12)}, 12: 12}
 
 
-@pytest.mark.parametrize("block", [1024, 16])
+@pytest.mark.parametrize("block", [2048, 64])
 def test_near_duplicates_of_a_long_chain_equal_brute_force(spark, monkeypatch, block):
     """Texts on one template, of which each is similar only to the few before and after it, with gaps in between."""
     monkeypatch.setattr(neardup, "BLOCK", block)
@@ -154,6 +154,23 @@ def test_near_duplicates_of_a_long_chain_equal_brute_force(spark, monkeypatch, b
     assert {r.doc_id: r.group_id for r in neardup.near_duplicates(docs).collect()} == dict(enumerate(above))
 
 
+def test_pairs_grow_in_proportion_to_a_group_below_the_threshold(spark):
+    """Texts on one template that are not quite near duplicates, and a few near copies among them."""
+    counts = []
+    for n in (200, 400):
+        draw, template = random.Random(n), prose(31, 200).split()
+        texts = [" ".join(w if draw.random() > 0.028 else f"new{draw.randrange(10 ** 6)}" for w in template) for _ in range(n)]
+        copies = [t + " end" for t in texts[:20]]
+        docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, *copies])], "text_key long, text string")
+        rarities = neardup.rarity(docs)
+        signed = neardup.signatures(docs, rarities)
+        nothing = spark.createDataFrame([], "a long, b long")
+        counts.append(neardup.unjoined_pairs(signed, nothing, docs, rarities, neardup.SIMILARITY).count())
+        groups = {r.doc_id: r.group_id for r in neardup.near_duplicates(docs.withColumnRenamed("text_key", "doc_id")).collect()}
+        assert all(groups[n + k] == groups[k] for k in range(20))
+    assert counts[1] <= 2.2 * counts[0]
+
+
 def test_one_near_duplicate_stays_where_ids_are_missing_or_repeated(spark):
     texts = [(k, " ".join([*prose(s, 120).split()[:60], str(k), *prose(s, 120).split()[60:]])) for s in (40, 41) for k in range(3)]
     for ids in ([None] * 6, [7] * 6, [None, 7, 7, None, None, 7]):

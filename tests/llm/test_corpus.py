@@ -282,6 +282,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert all(texts[k] == t for k, t in ((0, None), (1, ""), (6, "one two")))
 
 
+def test_surrogates_are_found_for_masked_short_and_accented_values(spark):
+    """Made-up values that have few or no surrogates of their own length."""
+    short = [c + v for c in "BCDFGHJKLMNP" for v in "aeiou"]
+    texts = ["password: ********", "Mrs Øø called", "Mr Éé called", "password: 密码密码密码", *[f"Mr {name} called" for name in short]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.with_surrogates(docs, b"test").collect()}
+    assert out[0] == texts[0] and "密" not in out[3]
+    names = [out[k].split()[1] for k in (1, 2, *range(4, len(texts)))]
+    assert len(set(names)) == len(names) and not set(names) & {"Øø", "Éé", *short}
+    assert all(name[0].isupper() and name[1:].islower() for name in names)
+
+
 def test_all_mentions_of_a_name_are_replaced_alike(spark):
     """The people and numbers are made up."""
     texts = ["Mrs Emma Smith called. Smith said that Emma's line, 555.123.4567, was dead. SMITH", "Emma Louise Smith met Karen O'Brien-Jones. Then Jones left.",

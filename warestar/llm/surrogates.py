@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -61,6 +62,13 @@ WORD = re.compile(rf"{NAME}\b")
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
 HEX = "0123456789abcdef"
+#: After so many draws that were taken, a surrogate grows by a letter: a short name has few of its own length.
+DRAWS_BY_LENGTH = 8
+
+
+def alphabet_of(c: str) -> str | None:
+    """Characters that may replace a letter or digit; accented letters count as their plain ones, and others as consonants."""
+    return ALPHABET_OF.get(c.lower()) or ALPHABET_OF.get(unicodedata.normalize("NFD", c.lower())[0]) or (ALPHABETS[2] if c.isalnum() else None)
 
 
 def names(text: str) -> list[tuple[int, int]]:
@@ -87,7 +95,7 @@ def find(text: str) -> list[tuple[int, int, str]]:
     found = []
     if "@" in text:
         found += [(*m.span(), "mail") for m in MAIL.finditer(text)]
-    found += [(*m.span(1), "secret") for m in SECRET.finditer(text)]
+    found += [(*m.span(1), "secret") for m in SECRET.finditer(text) if any(c.isalnum() for c in m[1])]  # no masked ones
     for m in NUMBER.finditer(text):
         value, digits = m.group(), sum(c.isdigit() for c in m.group())
         if ADDRESS.fullmatch(value):
@@ -116,7 +124,7 @@ def luhn(number: str) -> bool:
 
 
 def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
-    """The surrogate of a value; capital letters, punctuation and lengths stay as they are."""
+    """The surrogate of a value; capital letters, punctuation and, unless many are taken, lengths stay as they are."""
     if kind == "given":  # a shifted order of the row: different names stay different
         row = ROWS[value.capitalize()]
         shift = 1 + int.from_bytes(hmac.digest(key, row[0].encode(), "sha256")[:4], "big") % (len(row) - 1)
@@ -139,9 +147,13 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     own = HEX if kind == "secret" and set(value) <= set(HEX) else None
     out = []
     for k, c in enumerate(value):
-        alphabet = own or ALPHABET_OF.get(c.lower())
+        alphabet = own or alphabet_of(c)
         new = c if k in keep or not alphabet else alphabet[draws[k] % len(alphabet)]
         out.append(new.upper() if c.isupper() else new)
+    end = value.index("@") if kind == "mail" else len(value) - (len(value) - 1 in keep)
+    grown = hashlib.shake_256(seed + b"+").digest(attempt // DRAWS_BY_LENGTH)
+    more = ALPHABETS[3] + ALPHABETS[4] if "а" <= value[0].lower() <= "я" else ALPHABETS[0] if value[-1].isdigit() else ALPHABETS[1] + ALPHABETS[2]
+    out[end:end] = [more[d % len(more)] for d in grown]
     made = "".join(out)
     if kind == "card":
         made = next(made[:-1] + d for d in "0123456789" if luhn(made[:-1] + d))
@@ -182,6 +194,11 @@ def redrawn(entities: DataFrame, key: bytes) -> DataFrame:
         open_values = stored(clash.withColumn("attempt", F.col("attempt") + 1).withColumn("surrogate", again("value", "kind", "attempt")), "redrawn")
 
 
+def with_capitals_of(value: str, new: str) -> str:
+    """The surrogate with capital letters where the value has them; what it is longer by goes with the value's last letter."""
+    return "".join(n.upper() if value[min(k, len(value) - 1)].isupper() else n for k, n in enumerate(new))
+
+
 def _replace(key: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -192,8 +209,7 @@ def _replace(key: bytes):
                 for a, b, kind in found:
                     value = text[a:b]
                     new = surrogate(value if kind == "given" else value.lower(), kind, key, attempts.get((kind, value.lower()), 0))
-                    out += [text[at:a], new if kind == "given" else "".join(n.upper() if c.isupper() else n for c, n in zip(value, new, strict=True))
-                            if len(new) == len(value) else new]
+                    out += [text[at:a], new if kind == "given" else with_capitals_of(value, new)]
                     at = b
                 texts.append("".join(out) + text[at:] if found else text)
                 counts.append(len(found))

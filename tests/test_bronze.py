@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from warestar.operators.changes import active_snapshot
 from warestar.plans import bronze as b
 from warestar.plans import pipeline as p
 from warestar.plans.ledger import read_ledger, read_watermark
@@ -120,3 +121,34 @@ def test_reset_empties_increments_and_forgets_watermark(spark, scratch):
     assert read_watermark(wh, "invoices") == date(1900, 1, 1)
     again = run(wh, inv, lines, datetime(2016, 2, 2))
     assert [r.rows_total for r in again if r.table_name == "invoices"] == [4]
+
+
+def test_kept_live_rows_equal_the_replayed_log(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    spec = SPECS["deliverymethods"]
+    schema = "deliverymethodid int, deliverymethodname string"
+    days = [[(1, "Van"), (2, "Post")], [(1, "Van"), (2, "Mail"), (3, None)], [(2, "Mail")], [(2, "Mail"), (3, "Bike")], []]
+
+    def same_as_replay() -> list[tuple]:
+        live = sorted(map(tuple, b.live_state(wh, spec).collect()), key=str)
+        assert live == sorted(map(tuple, active_snapshot(b.read_log(wh, spec.name), ["deliverymethodid"]).collect()), key=str)
+        return sorted(r[:2] for r in live)
+
+    for n, rows in enumerate(days, start=1):
+        b.apply_snapshot(wh, spec, spark.createDataFrame(rows, schema), datetime(2016, 1, n))
+        assert same_as_replay() == sorted(rows)
+        if n == 3:  # a load that stopped after it wrote its changes
+            change = spark.createDataFrame([(4, "Boat", 90, datetime(2016, 1, 3), "INSERT", "source")],
+                                           b.read_log(wh, spec.name).select("deliverymethodid", "deliverymethodname", "_snapshot_id", "_loaded_at", "_change_op", "_source").schema)
+            wh.append(change, "bronze", spec.name, partition_by=["_snapshot_id"])
+            assert same_as_replay() == [(2, "Mail"), (4, "Boat")]
+
+
+def test_a_load_reads_only_new_parts_of_the_change_log(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    spec = SPECS["deliverymethods"]
+    for n in range(1, 5):
+        rows = spark.createDataFrame([(1, f"Van {n}")], "deliverymethodid int, deliverymethodname string")
+        b.apply_snapshot(wh, spec, rows, datetime(2016, 1, n))
+    plan = b.live_state(wh, spec)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_snapshot_id" in plan and "> 4)" in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -124,7 +125,10 @@ def test_gate_reports_errors_as_failures(spark, scratch):
     report, verdict, path = q.quality_gate(wh, "short")
     assert verdict == "FAIL"
     assert report.filter(F.col("status") == "FAIL").count() >= 1
-    assert wh.exists(path)
+    stored = json.loads(wh.read_text(path))
+    assert stored["verdict"] == "FAIL" and stored["suite"] == "short"
+    assert [tuple(c.values()) for c in stored["checks"]] == [tuple(r) for r in report.collect()]
+    assert stored["failures"] == [c for c in stored["checks"] if c["status"] == "FAIL"]
 
 
 def test_csv_round_trip_is_lossless(spark, scratch):

@@ -24,6 +24,8 @@ from warestar.sources.tables import EXTRACT_COL, TableSpec
 
 log = logging.getLogger(__name__)
 LAYER = "bronze"
+#: Live rows of the snapshot tables, and the column that names the last snapshot in them.
+STATE_LAYER, THROUGH = "bronze_live", "_through"
 
 
 def align_to_target(df: DataFrame, target: DataFrame | None) -> DataFrame:
@@ -46,13 +48,34 @@ def read_log(wh: Warehouse, table: str) -> DataFrame | None:
     return wh.read_or_none(LAYER, table)
 
 
-def live_rows(wh: Warehouse, spec: TableSpec, mode: str = "state") -> DataFrame | None:
-    """Live rows of a snapshot table's change log, without lineage columns."""
+def live_state(wh: Warehouse, spec: TableSpec) -> DataFrame | None:
+    """Live rows of a snapshot table with the lineage of their last change.
+
+    They are kept as a table, which knows the last snapshot that it holds. Only later snapshots are read from the change
+    log, so that a load costs the same however many came before it, and one that stopped before it stored the new state
+    leaves nothing to mend.
+    """
     logdf = read_log(wh, spec.name)
     if logdf is None:
         return None
-    live = active_snapshot(logdf, list(spec.pk), mode)
-    return live.drop(*[c for c in LINEAGE_COLS if c in live.columns])
+    key = list(spec.pk)
+    state = wh.read_or_none(STATE_LAYER, spec.name)
+    through = None if state is None else state.select(F.max(THROUGH)).first()[0]
+    if through is None:
+        return active_snapshot(logdf, key, "state")
+    later = latest_per_key(logdf.filter(F.col(SNAPSHOT_ID) > through), key, SNAPSHOT_ID)
+    untouched = state.select(*logdf.columns).join(later.select(*key), key, "left_anti")
+    return untouched.select(*logdf.columns).unionByName(later.filter(F.col(CHANGE_OP) != DELETE))
+
+
+def store_live_state(wh: Warehouse, spec: TableSpec, through: int) -> None:
+    wh.publish(live_state(wh, spec).withColumn(THROUGH, F.lit(through)), STATE_LAYER, spec.name)
+
+
+def live_rows(wh: Warehouse, spec: TableSpec) -> DataFrame | None:
+    """Live rows of a snapshot table, without lineage columns."""
+    live = live_state(wh, spec)
+    return None if live is None else live.drop(*[c for c in LINEAGE_COLS if c in live.columns])
 
 
 @dataclass
@@ -84,6 +107,7 @@ def snapshot_load(wh: Warehouse, spec: TableSpec, extract: DataFrame, run_at: da
         stamped = stamp_lineage(diff, run_at, source, snapshot_id=sid)
         ordered = stamped.select(*[c for c in body.columns], SNAPSHOT_ID, LOADED_AT, CHANGE_OP, "_source")
         wh.append(ordered, LAYER, spec.name, partition_by=[SNAPSHOT_ID])
+        store_live_state(wh, spec, sid)
         after = read_log(wh, spec.name)
         counts = (0, 0, 0)
         if after is not None:

@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warestar.operators.scd2 import DimensionSpec
 from warestar.plans import gold as g
+from warestar.plans import quality as q
 from warestar.plans import silver as s
+from warestar.plans.facts import load_fact
 from warestar.plans.parallel import run_all
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir, shared_dir
@@ -94,11 +96,19 @@ def dimension_rows(spec: DimensionSpec, versions: DataFrame) -> DataFrame:
 def fact_staging(spark: SparkSession, src: Sources) -> dict[str, DataFrame]:
     """Staged facts from all loaded increments and the newest customers extract."""
     live = live_rows(src, None)
-    invoices, lines = src["invoices"], src["invoicelines"]
-    sales = s.stg_fact_sales(lines, invoices, live["customers"])
-    return {"stg_fact_sales": sales,
-            "stg_fact_invoices": s.stg_fact_invoices(invoices, live["customers"], sales,
-                                                     live.get("customertransactions"))}
+    sales = s.stg_fact_sales(src["invoicelines"], src["invoices"], live["customers"])
+    return {"stg_fact_sales": sales, "stg_fact_invoices": staged_invoices(src, live, sales)}
+
+
+def staged_invoices(src: Sources, live: dict[str, DataFrame | None], sales: DataFrame) -> DataFrame:
+    return s.stg_fact_invoices(src["invoices"], live["customers"], sales, live.get("customertransactions"))
+
+
+def stage_facts(wh: Warehouse, src: Sources) -> None:
+    """Write the staged facts; the invoices' amounts come from the sales as written."""
+    live = live_rows(src, None)
+    wh.publish(s.stg_fact_sales(src["invoicelines"], src["invoices"], live["customers"]), "silver", "stg_fact_sales")
+    wh.publish(staged_invoices(src, live, wh.read("silver", "stg_fact_sales")), "silver", "stg_fact_invoices")
 
 
 def build_facts(spark: SparkSession, staging: dict[str, DataFrame], dims: dict[str, DataFrame]
@@ -117,24 +127,23 @@ def materialize_gold(spark: SparkSession, source_dir: str, root: str) -> Gold:
     """Write dimensions, calendar and facts of ``source_dir`` under ``root``."""
     wh = Warehouse(spark, root)
     src = Sources(spark, source_dir)
-    staged = fact_staging(spark, src)
     versions = replay_dimensions(spark, src)
     # Independent tables are written at the same time: the six dimensions,
     # then the calendar and the two facts that bind to them.
-    run_all({spec.table: (lambda sp=spec: wh.publish(dimension_rows(sp, versions[sp.table]), "gold", sp.table))
-             for spec in g.DIMENSIONS})
+    run_all({spec.table: (lambda sp=spec: wh.publish(
+        dimension_rows(sp, versions[sp.table]), "gold", sp.table,
+        check=lambda rows: q.require(q.dimension_constraints(sp, rows), sp.table))) for spec in g.DIMENSIONS}
+        | {"staging": lambda: stage_facts(wh, src)})
     dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
-    _, _, sales, invoices = build_facts(spark, staged, dims)
-    empty = staged["stg_fact_sales"].isEmpty() or staged["stg_fact_invoices"].isEmpty()
-    if empty:
-        sales, invoices = sales.limit(0), invoices.limit(0)
-    run_all({
-        "dimdate": lambda: wh.publish(g.dim_date(spark, staged["stg_fact_invoices"]), "gold", "dimdate"),
-        "factsales": lambda: wh.publish(g.with_year_partition(sales), "gold", "factsales",
-                                        partition_by=[g.YEAR_PARTITION], sort_within=["datekey"]),
-        "factinvoices": lambda: wh.publish(g.with_year_partition(invoices), "gold", "factinvoices",
-                                           partition_by=[g.YEAR_PARTITION], sort_within=["datekey"]),
-    })
+    staged = {name: wh.read("silver", name) for name in ("stg_fact_sales", "stg_fact_invoices")}
+    wh.publish(g.dim_date(spark, staged["stg_fact_invoices"]), "gold", "dimdate")
+    keyed = {"factsales": (g.fact_sales_with_keys(staged["stg_fact_sales"], dims), g.fact_sales),
+             "factinvoices": (g.fact_invoices_with_keys(staged["stg_fact_invoices"], dims), g.fact_invoices)}
+    if any(stage.isEmpty() for stage in staged.values()):  # neither fact has rows then
+        for name, (rows, build) in keyed.items():
+            wh.publish(g.with_year_partition(build(rows.limit(0))), "gold", name)
+    else:
+        run_all({name: (lambda n=name, r=rows, bld=build: load_fact(wh, n, r, bld)) for name, (rows, build) in keyed.items()})
     return read_gold(spark, root)
 
 

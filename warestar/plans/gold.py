@@ -107,11 +107,11 @@ def fact_sales_with_keys(stage: DataFrame, dims: dict[str, DataFrame]) -> DataFr
 
 
 def fact_sales(keyed: DataFrame) -> DataFrame:
-    """The sales fact at line grain; money as decimal(10,2)."""
+    """The sales fact at line grain; money as decimal(10,2), NULL where it does not fit, which a load rejects."""
     return keyed.select(
         "saleskey", "invoiceid", "datekey", "employeekey", "customerkey", "productkey", "locationkey",
         F.col("quantity").cast("int"),
-        *[F.col(c).cast(FACT_MONEY).alias(c) for c in ("unitprice", "taxamount", "extendedprice", "lineprofit")])
+        *[F.col(c).try_cast(FACT_MONEY).alias(c) for c in ("unitprice", "taxamount", "extendedprice", "lineprofit")])
 
 
 def fact_invoices_with_keys(stage: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -130,12 +130,12 @@ def fact_invoices_with_keys(stage: DataFrame, dims: dict[str, DataFrame]) -> Dat
 
 
 def fact_invoices(keyed: DataFrame) -> DataFrame:
-    """The invoice fact; the invoice id doubles as the fact key."""
+    """The invoice fact; the invoice id doubles as the fact key. Money as in :func:`fact_sales`."""
     return keyed.select(
         F.col("invoiceid").alias("invoicefactkey"), "invoiceid", "datekey", "employeekey", "customerkey",
         "locationkey", "accountsemployeekey", "deliverymethodkey", F.col("paymentdelay_days").cast("int"),
-        F.col("invoiceamount").cast(FACT_MONEY).alias("invoiceamount"),
-        F.col("outstandingbalance").cast(FACT_MONEY).alias("outstandingbalance"))
+        F.col("invoiceamount").try_cast(FACT_MONEY).alias("invoiceamount"),
+        F.col("outstandingbalance").try_cast(FACT_MONEY).alias("outstandingbalance"))
 
 
 FACT_PAYMENTS_COLUMNS = ["paymentkey", "invoiceid", "datekey", "customerkey", "paymentmethodkey", "amount_paid"]

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.functions.keys import ts_lit
-from warestar.operators.changes import LINEAGE_COLS, SNAPSHOT_ID, active_snapshot
+from warestar.operators.changes import LINEAGE_COLS, SNAPSHOT_ID
 from warestar.operators.scd2 import assert_unique_keys, scd2_merge
 from warestar.plans import bronze as b
 from warestar.plans import gold as g
 from warestar.plans import quality as q
 from warestar.plans import silver as s
+from warestar.plans.facts import load_fact
 from warestar.plans.ledger import LoadRecord, create_ledger, register_loads
 from warestar.plans.parallel import run_all
 from warestar.plans.warehouse import LAYERS, Warehouse
@@ -158,8 +159,7 @@ def bronze_live(wh: Warehouse) -> dict[str, DataFrame | None]:
     """Live rows of every snapshot log (latest change per key, deletes dropped), lineage kept."""
     out = {}
     for spec in SNAPSHOT_TABLES:
-        logdf = b.read_log(wh, spec.name)
-        out[spec.name] = None if logdf is None else active_snapshot(logdf, list(spec.pk), "state")
+        out[spec.name] = b.live_state(wh, spec)
     return out
 
 
@@ -228,32 +228,20 @@ def gold_dimension_load(wh: Warehouse, effective_at: datetime) -> dict[str, tupl
 
 
 def gold_fact_load(wh: Warehouse) -> dict[str, int]:
-    """Calendar and both facts from staging and current dimensions, replacing old contents.
+    """Calendar and both facts from staging and current dimensions; only years whose rows changed are written.
 
     A fact that breaks a constraint is not published. Business keys without a current dimension row are logged.
     """
-    spark = wh.spark
     stg_sales = wh.read("silver", "stg_fact_sales")
     stg_inv = wh.read("silver", "stg_fact_invoices")
-    for name, stage in (("factsales", stg_sales), ("factinvoices", stg_inv)):
-        amounts = stage.agg(*q.out_of_range(q.FACT_KEYS[name][2])).first().asDict()
-        if any(amounts.values()):
-            raise q.ConstraintError(f"{name}: amounts out of range {amounts}")
-    dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
-    sales = g.fact_sales(g.fact_sales_with_keys(stg_sales, dims))
-    invoices = g.fact_invoices(g.fact_invoices_with_keys(stg_inv, dims))
+    wh.publish(g.dim_date(wh.spark, stg_inv), "gold", "dimdate")
     if stg_sales.isEmpty() or stg_inv.isEmpty():
-        sales, invoices = sales.limit(0), invoices.limit(0)
-
-    def publish_fact(name: str, df: DataFrame) -> None:
-        wh.publish(g.with_year_partition(df), "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=["datekey"],
-                   check=lambda rows: q.require(q.fact_constraints(wh, name, rows), name))
-
-    wh.publish(g.dim_date(spark, stg_inv), "gold", "dimdate")
-    run_all({"factsales": lambda: publish_fact("factsales", sales),
-             "factinvoices": lambda: publish_fact("factinvoices", invoices)})
-    for row in q.unmapped_keys(wh).filter("unmapped > 0").collect():  # one row per key column
-        log.warning("%s: %d staged rows have no current dimension row", row.relation, row.unmapped)
+        for name in ("factsales", "factinvoices"):
+            wh.empty_table("gold", name)
+    else:
+        dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
+        run_all({"factsales": lambda: load_fact(wh, "factsales", g.fact_sales_with_keys(stg_sales, dims), g.fact_sales),
+                 "factinvoices": lambda: load_fact(wh, "factinvoices", g.fact_invoices_with_keys(stg_inv, dims), g.fact_invoices)})
     return {t: wh.read("gold", t).count() for t in ("dimdate", "factsales", "factinvoices")}
 
 

@@ -8,6 +8,7 @@ alone pass. A check that raises counts as one failing row.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
@@ -235,14 +236,15 @@ def dimension_constraints(spec: DimensionSpec, dim: DataFrame) -> DataFrame:
                    _named(repeated.agg(F.count(F.lit(1)).alias("v")), "one_current")])
 
 
-def fact_constraints(wh: Warehouse, table: str, fact: DataFrame) -> DataFrame:
-    """Key and foreign keys of a fact, and the range of the staged amounts it was made from."""
+def fact_constraints(wh: Warehouse, table: str, fact: DataFrame, staged_amounts: bool = True) -> DataFrame:
+    """Key and foreign keys of a fact, and the range of the staged amounts it was made from, unless that is known."""
     key, staging, money = FACT_KEYS[table]
     parts = [_named(_bad_keys(fact, key), "pk")]
     for name, col, dim, dim_key in FACT_FOREIGN_KEYS:
         if name == table:
             parts.append(_named(_orphans(wh, fact, col, dim, dim_key).select(F.col("orphans").alias("v")), f"fk:{col}"))
-    parts.append(_unpivot(wh.read("silver", staging), out_of_range(money), [f"range:{c}" for c in money]))
+    if staged_amounts:
+        parts.append(_unpivot(wh.read("silver", staging), out_of_range(money), [f"range:{c}" for c in money]))
     return _union(parts)
 
 
@@ -339,8 +341,13 @@ def quality_gate(wh: Warehouse, suite: str = "strict", run_at: datetime | None =
     rows = [row for name in checks for row in results[name]]
     report = wh.spark.createDataFrame(rows, REPORT_SCHEMA)
     verdict = "FAIL" if any(r[3] == "FAIL" for r in rows) else "PASS"
-    path = wh.publish(report.coalesce(1), "reports", f"quality_{suite}")
-    return wh.read("reports", f"quality_{suite}"), verdict, path
+    path = f"{wh.root}/reports/quality_{suite}.json"
+    items = [dict(zip(report.columns, row, strict=True)) for row in rows]
+    wh.write_text(path, json.dumps({
+        "suite": suite, "run_at": run_at.isoformat(sep=" ") if run_at else None, "verdict": verdict,
+        "failures": [i for i in items if i["status"] == "FAIL"], "warnings": [i for i in items if i["status"] == "WARN"],
+        "checks": items}, ensure_ascii=False, indent=1))
+    return report, verdict, path
 
 
 def table_inventory(wh: Warehouse) -> DataFrame:

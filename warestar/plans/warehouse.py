@@ -162,6 +162,12 @@ class Warehouse:
             self._remove_own(prev)
         return path
 
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str],
+                           sort_within: list[str]) -> None:
+        """Replace the partitions that ``df`` has rows for; the files of the others stay. ``df`` must not read the table."""
+        (df.sortWithinPartitions(*partition_by, *sort_within).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.current_path(layer, table)))
+
     def append(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
         """Append rows to an append-only table, by column name."""
         base = self.table_dir(layer, table)

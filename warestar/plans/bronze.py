@@ -107,7 +107,6 @@ def snapshot_load(wh: Warehouse, spec: TableSpec, extract: DataFrame, run_at: da
         stamped = stamp_lineage(diff, run_at, source, snapshot_id=sid)
         ordered = stamped.select(*[c for c in body.columns], SNAPSHOT_ID, LOADED_AT, CHANGE_OP, "_source")
         wh.append(ordered, LAYER, spec.name, partition_by=[SNAPSHOT_ID])
-        store_live_state(wh, spec, sid)
         after = read_log(wh, spec.name)
         counts = (0, 0, 0)
         if after is not None:
@@ -116,6 +115,8 @@ def snapshot_load(wh: Warehouse, spec: TableSpec, extract: DataFrame, run_at: da
                                 F.count_if(F.col(CHANGE_OP) == DELETE)).first())
         total = extract.count()
         changed = sum(int(c or 0) for c in counts)
+        if changed:  # a load without changes leaves its number to the next one
+            store_live_state(wh, spec, sid)
         return LoadRecord(spec.name, "snapshot", run_at, snapshot_id=sid if changed else None,
                           rows_total=total, rows_inserted=int(counts[0] or 0), rows_updated=int(counts[1] or 0),
                           rows_deleted=int(counts[2] or 0))

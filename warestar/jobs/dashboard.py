@@ -23,6 +23,7 @@ from warestar.plans.build import ensure_gold
 from warestar.plans.star import FULL_SLICE, SALES_STAR_COLUMNS, Slice
 from warestar.plans.star import invoice_star as _invoice_star
 from warestar.plans.star import sales_star as _sales_star
+from warestar.plans.summary import estimated_kpis, summary_slice
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir
 
@@ -42,6 +43,11 @@ def _invoices(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFr
     return _invoice_star(s, g.factinvoices, g.dimdate, g.dims)
 
 
+def _summary(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
+    """Monthly sums of the slice: enough for figures by month, category, territory and country."""
+    return summary_slice(ensure_gold(spark, sf_dir).summary, s)
+
+
 def sales_star(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
     return _sales(spark, sf_dir, s).select(*SALES_STAR_COLUMNS)
 
@@ -59,7 +65,7 @@ def sliced_sales_kpis(spark: SparkSession, sf_dir: str, s: Slice = ACTIVE_SLICE)
 
 
 def approx_kpis_sales(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
-    return an.approx_kpis_sales(_sales(spark, sf_dir, s))
+    return estimated_kpis(_summary(spark, sf_dir, s))
 
 
 def kpis_invoices(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
@@ -75,11 +81,11 @@ def receivables_ratio(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -
 
 
 def revenue_by_month(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
-    return an.revenue_by_month(_sales(spark, sf_dir, s))
+    return an.revenue_by_month(_summary(spark, sf_dir, s))
 
 
 def revenue_by_category_year(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
-    return an.revenue_by_category_year(_sales(spark, sf_dir, s))
+    return an.revenue_by_category_year(_summary(spark, sf_dir, s))
 
 
 def top_products(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
@@ -91,15 +97,15 @@ def approx_top_products(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE)
 
 
 def revenue_by_country(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
-    return an.revenue_by_country(_sales(spark, sf_dir, s))
+    return an.revenue_by_country(_summary(spark, sf_dir, s))
 
 
 def top_countries(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
-    return an.top_countries(an.revenue_by_country(_sales(spark, sf_dir, s)), top=25)
+    return an.top_countries(an.revenue_by_country(_summary(spark, sf_dir, s)), top=25)
 
 
 def revenue_by_territory(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
-    return an.revenue_by_territory(_sales(spark, sf_dir, s))
+    return an.revenue_by_territory(_summary(spark, sf_dir, s))
 
 
 def territory_revenue_labels(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
@@ -178,7 +184,7 @@ def filter_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def monthly_revenue_forecast(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
-    return fc.monthly_revenue_forecast(an.revenue_by_month(_sales(spark, sf_dir, s)), horizon=12)
+    return fc.monthly_revenue_forecast(an.revenue_by_month(_summary(spark, sf_dir, s)), horizon=12)
 
 
 # Slices shown side by side when none are given.

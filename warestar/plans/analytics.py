@@ -47,21 +47,6 @@ def kpis_sales(star: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("lines"))
 
 
-def approx_kpis_sales(star: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`kpis_sales`, with HyperLogLog++ estimates of the distinct counts.
-
-    The sketches merge map-side, so no exchange on the customer or product
-    key is needed; the estimates stay within a few ``rsd`` of the truth.
-    """
-    return star.agg(
-        F.coalesce(_money("extendedprice"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-        F.coalesce(_money("lineprofit"), F.lit(0)).cast(MONEY_SUM).alias("profit"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("qty"),
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.approx_count_distinct("customerkey", rsd).cast("double").alias("active_customers"),
-        F.approx_count_distinct("productkey", rsd).cast("double").alias("products_sold"))
-
-
 def kpis_invoices(star: DataFrame) -> DataFrame:
     """Invoice count, average invoice, average delay and outstanding total (0 when empty)."""
     return star.agg(

@@ -25,6 +25,7 @@ from warestar.plans import quality as q
 from warestar.plans import silver as s
 from warestar.plans.facts import load_fact
 from warestar.plans.parallel import run_all
+from warestar.plans.summary import TABLE, update_summary
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir, shared_dir
 from warestar.sources.tables import Sources, extract_at, has_extracts, latest_extract, load_times, source_state
@@ -40,6 +41,7 @@ class Gold:
     dimdate: DataFrame
     factsales: DataFrame
     factinvoices: DataFrame
+    summary: DataFrame
     root: str | None = None
 
 
@@ -142,8 +144,10 @@ def materialize_gold(spark: SparkSession, source_dir: str, root: str) -> Gold:
     if any(stage.isEmpty() for stage in staged.values()):  # neither fact has rows then
         for name, (rows, build) in keyed.items():
             wh.publish(g.with_year_partition(build(rows.limit(0))), "gold", name)
+        update_summary(wh, {})
     else:
-        run_all({name: (lambda n=name, r=rows, bld=build: load_fact(wh, n, r, bld)) for name, (rows, build) in keyed.items()})
+        years = run_all({name: (lambda n=name, r=rows, bld=build: load_fact(wh, n, r, bld)) for name, (rows, build) in keyed.items()})
+        update_summary(wh, years["factsales"])
     return read_gold(spark, root)
 
 
@@ -151,7 +155,7 @@ def read_gold(spark: SparkSession, root: str) -> Gold:
     wh = Warehouse(spark, root)
     dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
     return Gold(dims=dims, dimdate=wh.read("gold", "dimdate"), factsales=wh.read("gold", "factsales"),
-                factinvoices=wh.read("gold", "factinvoices"), root=root)
+                factinvoices=wh.read("gold", "factinvoices"), summary=wh.read("gold", TABLE), root=root)
 
 
 def ensure_gold(spark: SparkSession, source_dir: str) -> Gold:

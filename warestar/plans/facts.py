@@ -27,11 +27,11 @@ log = logging.getLogger(__name__)
 SORTED_BY = ["datekey"]
 
 
-def year_digests(fact: DataFrame) -> dict[int | None, tuple]:
-    """Row count and an order-free digest of each year's rows; one entry per year."""
+def year_digests(fact: DataFrame) -> dict[int | None, str]:
+    """Row count and an order-free digest of each year's rows, as text; one entry per year."""
     row = F.xxhash64(*fact.columns).cast("decimal(38,0)")
     found = fact.groupBy(g.YEAR_PARTITION).agg(F.count(F.lit(1)), F.sum(row)).collect()
-    return {year: (n, digest) for year, n, digest in found}
+    return {year: f"{n}:{digest}" for year, n, digest in found}
 
 
 def _verify(name: str, seen: Observation) -> None:
@@ -45,8 +45,8 @@ def _verify(name: str, seen: Observation) -> None:
             log.warning("%s.%s: %d rows have no current dimension row", name, key, counts[f"{key}__{surrogate}"])
 
 
-def load_fact(wh: Warehouse, name: str, keyed: DataFrame, build: Callable[[DataFrame], DataFrame]) -> list[int | None]:
-    """Bring a published fact in line with its keyed staging rows; the years written.
+def load_fact(wh: Warehouse, name: str, keyed: DataFrame, build: Callable[[DataFrame], DataFrame]) -> dict[int | None, str]:
+    """Bring a published fact in line with its keyed staging rows; the digest of each year that it now holds.
 
     ``build`` turns keyed rows into fact rows. Rows that break a constraint are not published. A run that stopped while
     it replaced years is mended by the next one, since the digests of those years then differ.
@@ -65,14 +65,14 @@ def load_fact(wh: Warehouse, name: str, keyed: DataFrame, build: Callable[[DataF
     old = {} if published is None or published.isEmpty() else year_digests(published.select(*observed.columns))
     if not old:
         wh.publish(observed, "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=SORTED_BY, check=checked)
-        return sorted(stored_years(wh, name))
+        return year_digests(wh.read("gold", name))
     new = year_digests(observed)
     _verify(name, seen)
     fresh = g.with_year_partition(build(keyed))
     if set(old) - set(new):  # a year without rows any more
         wh.publish(fresh, "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=SORTED_BY, check=require)
-        return sorted(new, key=str)
-    changed = sorted((year for year in new if new[year] != old.get(year)), key=str)
+        return new
+    changed = [year for year in new if new[year] != old.get(year)]
     if changed:
         year = F.coalesce(g.YEAR_PARTITION, F.lit(0))
         path = new_run_dir(wh.spark, f"changed-{name}")
@@ -80,10 +80,4 @@ def load_fact(wh: Warehouse, name: str, keyed: DataFrame, build: Callable[[DataF
         rows = wh.spark.read.schema(fresh.schema).parquet(path)
         require(rows)
         wh.replace_partitions(rows, "gold", name, [g.YEAR_PARTITION], SORTED_BY)
-    return changed
-
-
-def stored_years(wh: Warehouse, name: str) -> list[int]:
-    """The years that a fact has a folder for."""
-    names = wh.list_dirs(wh.current_path("gold", name))
-    return [int(n.split("=")[1]) for n in names if n.startswith(g.YEAR_PARTITION) and n.split("=")[1].isdigit()]
+    return new

@@ -26,6 +26,7 @@ from warestar.plans import silver as s
 from warestar.plans.facts import load_fact
 from warestar.plans.ledger import LoadRecord, create_ledger, register_loads
 from warestar.plans.parallel import run_all
+from warestar.plans.summary import update_summary
 from warestar.plans.warehouse import LAYERS, Warehouse
 from warestar.sources.tables import INCREMENTAL_TABLES, SNAPSHOT_TABLES, SPECS, Sources, extract_at, extract_times
 
@@ -238,10 +239,12 @@ def gold_fact_load(wh: Warehouse) -> dict[str, int]:
     if stg_sales.isEmpty() or stg_inv.isEmpty():
         for name in ("factsales", "factinvoices"):
             wh.empty_table("gold", name)
+        update_summary(wh, {})
     else:
         dims = {spec.table: wh.read("gold", spec.table) for spec in g.DIMENSIONS}
-        run_all({"factsales": lambda: load_fact(wh, "factsales", g.fact_sales_with_keys(stg_sales, dims), g.fact_sales),
-                 "factinvoices": lambda: load_fact(wh, "factinvoices", g.fact_invoices_with_keys(stg_inv, dims), g.fact_invoices)})
+        years = run_all({"factsales": lambda: load_fact(wh, "factsales", g.fact_sales_with_keys(stg_sales, dims), g.fact_sales),
+                         "factinvoices": lambda: load_fact(wh, "factinvoices", g.fact_invoices_with_keys(stg_inv, dims), g.fact_invoices)})
+        update_summary(wh, years["factsales"])
     return {t: wh.read("gold", t).count() for t in ("dimdate", "factsales", "factinvoices")}
 
 
@@ -284,6 +287,7 @@ def incremental_reset(wh: Warehouse) -> list[tuple[str, int, int]]:
     for layer, t in targets:
         if wh.has(layer, t):
             wh.empty_table(layer, t)
+    update_summary(wh, {})
     names = [spec.name for spec in INCREMENTAL_TABLES]
     kept = read_ledger(wh).filter(~F.col("table_name").isin(names))
     wh.publish(kept, LEDGER_LAYER, LEDGER)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from warestar.operators.distribution import equal_width_histogram, exact_quantiles
-from warestar.plans.analytics import approx_delay_quartiles
+from warestar.plans.analytics import _round2, approx_delay_quartiles
 from warestar.plans.forecast import monthly_revenue_forecast
 
 
@@ -63,3 +65,11 @@ def test_forecast_recovers_trend_and_season(spark):
     fc = monthly_revenue_forecast(hist, horizon=12).collect()
     errs = [abs(r.revenue_forecast - held_out[(r.year, r.month)]) / held_out[(r.year, r.month)] for r in fc]
     assert len(fc) == 12 and max(errs) < 0.05
+
+
+def test_means_are_rounded_once(spark):
+    # Totals and counts whose mean lies just below or on half a cent.
+    rows = [(Decimal("4999999999.99"), 10**12), (Decimal("5000000000.00"), 10**12), (Decimal("-5000000000.00"), 10**12),
+            (Decimal("10.00"), 3), (Decimal("-20.00"), 3), (Decimal("0.00"), 5), (None, 0), (Decimal("7.00"), 1)]
+    got = spark.createDataFrame(rows, "total decimal(28,2), n long").select(_round2(F.col("total"), F.col("n"))).collect()
+    assert [r[0] for r in got] == [Decimal(x) if x else None for x in ("0.00", "0.01", "-0.01", "3.33", "-6.67", "0.00", None, "7.00")]

@@ -58,3 +58,28 @@ def test_daily_revenue_lateness(spark, scratch):
            for r in rev.daily_revenue(spark, scratch + "/partials").collect()}
     assert got[date(2016, 1, 1)] == (Decimal("7.00"), 2, 1, True)
     assert got[date(2016, 1, 2)] == (Decimal("1.00"), 1, 0, False)
+
+
+def test_lines_wait_for_their_invoice_and_finished_days_are_emitted(spark, scratch):
+    """Made-up drops, each taken by a stream that starts anew on the same folders."""
+    src = scratch + "/source"
+    schemas = {"invoices": spark.createDataFrame([], INV).schema, "invoicelines": spark.createDataFrame([], LINES).schema}
+
+    def run() -> dict:
+        lines, invoices = (ing.source_stream(spark, src, t, schemas[t]) for t in ("invoicelines", "invoices"))
+        rev.start_daily_revenue(spark, lines, invoices, scratch + "/partials", scratch + "/ck", scratch + "/finished").awaitTermination()
+        return {r.invoicedate: (r.revenue, r.lines, r.late_lines) for r in rev.finished_days(spark, scratch + "/finished").collect()}
+
+    first, second, last = date(2016, 1, 1), date(2016, 1, 2), date(2016, 2, 1)
+    drop_files(spark, src, "invoices", [[(1, first, datetime(2016, 1, 1, 9))]], INV)
+    drop_files(spark, src, "invoicelines", [[(11, 1, Decimal("5.00"), datetime(2016, 1, 1, 9)), (21, 2, Decimal("3.00"), datetime(2016, 1, 2, 9))]], LINES)
+    assert run() == {}
+    # A newer day ends the first one. Line 21 still has no invoice.
+    drop_files(spark, src, "invoices", [[(3, last, datetime(2016, 2, 1, 9))]], INV, start=1)
+    drop_files(spark, src, "invoicelines", [[(31, 3, Decimal("1.00"), datetime(2016, 2, 1, 9)), (11, 1, Decimal("5.00"), datetime(2016, 1, 1, 9))]], LINES, start=1)
+    assert run() == {first: (Decimal("5.00"), 1, 0)}
+    # The invoice of line 21, and a late line of the first day.
+    drop_files(spark, src, "invoices", [[(2, second, datetime(2016, 1, 2, 9))]], INV, start=2)
+    drop_files(spark, src, "invoicelines", [[(12, 1, Decimal("9.00"), datetime(2016, 2, 2))]], LINES, start=2)
+    assert run() == {first: (Decimal("5.00"), 1, 1), second: (Decimal("3.00"), 1, 0)}
+    assert rev.daily_revenue(spark, scratch + "/partials").count() == 3

@@ -27,6 +27,7 @@ def streaming_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = new_run_dir(spark, "revenue")
     src = Sources(spark, sf_dir)
     lines = ing.source_stream(spark, sf_dir, "invoicelines", src["invoicelines"].schema)
-    q = rev.start_daily_revenue(spark, lines, src["invoices"], f"{run}/partials", f"{run}/checkpoint")
+    invoices = ing.source_stream(spark, sf_dir, "invoices", src["invoices"].schema)
+    q = rev.start_daily_revenue(spark, lines, invoices, f"{run}/partials", f"{run}/checkpoint", f"{run}/finished")
     q.awaitTermination()
     return rev.daily_revenue(spark, f"{run}/partials").select("invoicedate", "revenue", "lines", "late_lines")

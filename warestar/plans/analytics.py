@@ -29,9 +29,14 @@ def _asc(*cols: str) -> list[Column]:
 
 
 def _round2(total: Column, count: Column) -> Column:
-    """An exact mean rounded once to 2 decimals, halves away from zero."""
-    exact = F.try_divide(total.cast("decimal(30,2)"), count.cast("decimal(20,0)"))
-    return F.round(exact, 2).cast("decimal(10,2)")
+    """An exact mean rounded once to 2 decimals, halves away from zero; NULL for no values.
+
+    Whole cents are divided as integers: a decimal quotient would itself be rounded first.
+    """
+    cents = (F.abs(total).cast("decimal(28,2)") * 100).cast("decimal(30,0)")
+    n = F.nullif(count, F.lit(0)).cast("decimal(20,0)")
+    rounded = F.floor((cents * 2 + n - F.pmod(cents * 2 + n, n * 2)) / (n * 2))
+    return (F.signum(total).cast("decimal(1,0)") * rounded / 100).cast("decimal(10,2)")
 
 
 # ---------------------------------------------------------------- headline KPIs

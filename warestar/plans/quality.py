@@ -77,34 +77,43 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _orphans(wh: Warehouse, fact: DataFrame, col: str, dim: str, key: str) -> DataFrame:
-    used = fact.select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull())
-    d = wh.read("gold", dim)
-    keys = (d if dim == "dimdate" else current_rows(d)).select(F.col(key).alias("_k"))
-    return used.join(keys, "_k", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("orphans"))
+def _unmatched(wh: Warehouse, rows: DataFrame, keys: list[tuple[str, str, str, str]]) -> DataFrame:
+    """(relation, unmatched): rows whose non-NULL key has no current row in the dimension (any row of the calendar).
+
+    ``keys`` lists (relation, column, dimension, key of the dimension). All columns are counted by value in one scan, so
+    that only different values meet the dimensions, and a very frequent one is a single row by then.
+    """
+    used = rows.select(F.explode(F.array(*[F.struct(F.lit(name).alias("relation"), F.lit(f"{dim}.{key}").alias("of"), F.col(col).cast("long").alias("key"))
+                                           for name, col, dim, key in keys])).alias("u")).select("u.*")
+    used = used.where("key is not null").groupBy("relation", "of", "key").agg(F.count(F.lit(1)).alias("n"))
+    known = []
+    for dim, key in dict.fromkeys((dim, key) for _, _, dim, key in keys):
+        d = wh.read("gold", dim)
+        known.append((d if dim == "dimdate" else current_rows(d)).select(F.lit(f"{dim}.{key}").alias("of"), F.col(key).cast("long").alias("key")))
+    missing = used.join(_union(known), ["of", "key"], "left_anti").groupBy("relation").agg(F.sum("n").alias("n"))
+    names = wh.spark.createDataFrame([(name,) for name, *_ in keys], "relation string")
+    return names.join(missing, "relation", "left").select("relation", F.coalesce("n", F.lit(0)).cast("long").alias("unmatched"))
 
 
 def orphan_keys(wh: Warehouse, relations: tuple[str, ...] | None = None) -> DataFrame:
     """Fact rows whose non-NULL key matches no current dimension row (any calendar row for dates)."""
     parts = []
-    for fact, col, dim, key in FACT_FOREIGN_KEYS:
-        name = f"{fact}.{col}"
-        if relations is not None and name not in relations:
-            continue
-        parts.append(_orphans(wh, wh.read("gold", fact), col, dim, key).select(F.lit(name).alias("relation"), "orphans"))
+    for table in FACT_KEYS:
+        keys = [(f"{fact}.{col}", col, dim, key) for fact, col, dim, key in FACT_FOREIGN_KEYS
+                if fact == table and (relations is None or f"{fact}.{col}" in relations)]
+        if keys:
+            parts.append(_unmatched(wh, wh.read("gold", table), keys).withColumnRenamed("unmatched", "orphans"))
     return _union(parts)
 
 
 def unmapped_keys(wh: Warehouse, relations: tuple[str, ...] | None = None) -> DataFrame:
     """Staged rows whose non-NULL business key has no current dimension row; repeats count."""
     parts = []
-    for name, stage, col, dim, bk in STAGED_KEYS:
-        if relations is not None and name not in relations:
-            continue
-        st = wh.read("silver", stage).select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull())
-        keys = current_rows(wh.read("gold", dim)).select(F.col(bk).alias("_k"))
-        parts.append(st.join(keys, "_k", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("unmapped"))
-                       .select(F.lit(name).alias("relation"), "unmapped"))
+    for table in ("stg_fact_sales", "stg_fact_invoices"):
+        keys = [(name, col, dim, bk) for name, stage, col, dim, bk in STAGED_KEYS
+                if stage == table and (relations is None or name in relations)]
+        if keys:
+            parts.append(_unmatched(wh, wh.read("silver", table), keys).withColumnRenamed("unmatched", "unmapped"))
     return _union(parts)
 
 
@@ -239,10 +248,9 @@ def dimension_constraints(spec: DimensionSpec, dim: DataFrame) -> DataFrame:
 def fact_constraints(wh: Warehouse, table: str, fact: DataFrame, staged_amounts: bool = True) -> DataFrame:
     """Key and foreign keys of a fact, and the range of the staged amounts it was made from, unless that is known."""
     key, staging, money = FACT_KEYS[table]
-    parts = [_named(_bad_keys(fact, key), "pk")]
-    for name, col, dim, dim_key in FACT_FOREIGN_KEYS:
-        if name == table:
-            parts.append(_named(_orphans(wh, fact, col, dim, dim_key).select(F.col("orphans").alias("v")), f"fk:{col}"))
+    foreign = [(f"fk:{col}", col, dim, dim_key) for name, col, dim, dim_key in FACT_FOREIGN_KEYS if name == table]
+    parts = [_named(_bad_keys(fact, key), "pk"),
+             _unmatched(wh, fact, foreign).select(F.col("relation").alias("constraint_name"), F.col("unmatched").alias("violations"))]
     if staged_amounts:
         parts.append(_unpivot(wh.read("silver", staging), out_of_range(money), [f"range:{c}" for c in money]))
     return _union(parts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from warestar.jobs import gold as gold_jobs
 from warestar.jobs import staging
 from warestar.plans import analytics as an
-from warestar.plans import comparisons
+from warestar.plans import comparisons, cube
 from warestar.plans import forecast as fc
 from warestar.plans.parallel import run_all
 from warestar.plans.build import ensure_gold
@@ -56,6 +56,11 @@ def invoice_star(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> Dat
     return _invoices(spark, sf_dir, s)
 
 
+def invoice_cube(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
+    """Invoice totals by date, customer, territory and delivery method, with every subtotal."""
+    return cube.invoice_cube(_invoices(spark, sf_dir, s))
+
+
 def kpis_sales(spark: SparkSession, sf_dir: str, s: Slice = FULL_SLICE) -> DataFrame:
     return an.kpis_sales(_sales(spark, sf_dir, s))
 

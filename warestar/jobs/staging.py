@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warestar.functions.keys import row_hash
-from warestar.plans import comparisons, receivables
+from warestar.plans import baskets, comparisons, receivables, settlements
 from warestar.plans import silver as s
 from warestar.plans.build import live_rows
 from warestar.sources.tables import Sources
@@ -79,6 +79,24 @@ def invoice_ledger_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return receivables.invoice_ledger_mismatches(src["invoices"], s.invoice_amounts(lines), src["customertransactions"])
 
 
+def payment_allocation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments that name no invoice, matched to the invoices they pay."""
+    return settlements.payment_allocation(Sources(spark, sf_dir)["customertransactions"])
+
+
+def collections_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each customer's open balance is likely to be paid within 30, 60 and 90 days."""
+    return settlements.collections_forecast(Sources(spark, sf_dir)["customertransactions"])
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products on the same invoices, compared with chance."""
+    src, live = _live(spark, sf_dir)
+    lines = s.loaded_lines(src["invoicelines"].select("invoicelineid", "invoiceid", "stockitemid", "quantity", "lasteditedwhen"),
+                           src["invoices"])
+    return baskets.products_bought_together(lines, s.stg_products(live["stockitems"]))
+
+
 def delivery_fulfilment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of invoices delivered within any number of days, per delivery method."""
     return comparisons.delivery_fulfilment(Sources(spark, sf_dir)["invoices"], stg_delivery_methods(spark, sf_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warestar.session import ensure_checkpoint_dir
+from warestar.llm.storage import stored
 
 
 def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -30,11 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps that pull neighbours towards the smallest node around, until nothing moves: the number of
     steps grows with the logarithm of the longest path. No node's links ever meet in one place.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = None
     while True:
-        edges = _stars(_stars(edges, True), False).checkpoint()
+        edges = stored(_stars(_stars(edges, True), False), "edges")
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             break

@@ -22,6 +22,7 @@ from warestar.plans.ledger import LEDGER, LEDGER_LAYER, ledger_state as _ledger_
 from warestar.plans.ledger import load_status_summary as _load_status_summary
 from warestar.plans.ledger import last_committed_at, read_ledger
 from warestar.plans.ledger import recent_loads as _recent_loads
+from warestar.plans.restatements import month_changes
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir, shared_dir
 from warestar.sources import landing
@@ -246,12 +247,24 @@ def gold_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def warehouse_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring a warehouse up to date extract by extract; size and totals of the star after each run."""
+def _all_daily_runs(spark: SparkSession, sf_dir: str) -> tuple[Warehouse, list[tuple]]:
+    """A new warehouse after every scheduled run, and the size and totals of the star after each."""
     root = new_run_dir(spark, "daily")
     rows = daily.run_schedule(Warehouse(spark, root), Sources(spark, sf_dir))
     with _LOCK:
         _CURRENT[_key(spark, sf_dir)] = root
+    return Warehouse(spark, root), rows
+
+
+def revenue_month_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Invoice months whose revenue each daily run changed, with the figures before and after."""
+    wh, _ = _all_daily_runs(spark, sf_dir)
+    return month_changes(wh, [cutoff for cutoff, _ in daily.scheduled_runs(Sources(spark, sf_dir))])
+
+
+def warehouse_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring a warehouse up to date extract by extract; size and totals of the star after each run."""
+    _, rows = _all_daily_runs(spark, sf_dir)
     return spark.createDataFrame(rows, "run_no int, factsales bigint, factinvoices bigint, dimension_rows bigint, "
                                        "revenue decimal(28,2), outstanding decimal(28,2)")
 

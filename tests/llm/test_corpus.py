@@ -244,6 +244,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert found == expected
 
 
+def test_top_k_of_repeated_ids_and_unequal_vectors(spark):
+    rows = [(1, [1, 2]), (1, [1, 2]), (2, [3, 1]), (2, [3, 1]), (3, [1, 1]), (3, [0, 4]), (4, [9, 9, 9]), (5, [1, 0]), (6, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(tuple(r) for r in topk.top_k(vectors, vectors, 3).collect())
+    expected = []
+    different = {(i, tuple(v)) for i, v in rows if v}
+    for query in {i for i, _ in different}:
+        scores = sorted((-sum(a * b for a, b in zip(u, v, strict=True)), j) for i, u in different for j, v in different
+                        if i == query and j != query and len(u) == len(v))
+        expected += [(query, rank, j, -score) for rank, (score, j) in enumerate(scores[:3], start=1)]
+    assert found == sorted(expected)
+
+
 def test_token_ids_equal_those_of_the_tokenizer(spark):
     path = packing.tokenizer_path()
     tokenizer = Tokenizer.from_file(path)

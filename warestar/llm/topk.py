@@ -23,6 +23,15 @@ QUERIES_AT_ONCE = 128
 NONE = np.iinfo(np.int64).min
 
 
+def different(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without their repetitions."""
+    known, number = np.unique(ids, return_inverse=True)
+    if len(known) == len(ids):
+        return ids, vectors
+    first = np.unique(np.column_stack([number, vectors]), axis=0, return_index=True)[1]
+    return ids[first], vectors[first]
+
+
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query, id, score) of the k best of a shard for each query, never the query itself; ties go to smaller ids.
 
@@ -62,8 +71,11 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors (vec_id, vector) with the highest inner products for each query.
 
-    Vectors hold whole numbers in equal dimensions; scores are exact below 2^49. A query is never its own result.
+    Vectors hold whole numbers; scores are exact below 2^49. Only vectors of the query's length are compared with it. A
+    query is never its own result, nor are other vectors under its id. Equal rows count once; an id with several vectors
+    is one query with the best results of all of them, and as a result it is listed for each of them.
     """
+    vectors, queries = vectors.where("size(vector) > 0"), queries.where("size(vector) > 0")
     n, q = vectors.count(), queries.count()
     shards, blocks = max(1, -(-n // SHARD_VECTORS)), max(1, -(-q // BLOCK_QUERIES))
 
@@ -73,20 +85,20 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def each_of(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    here = vectors.select(one_of(shards).alias("shard"), each_of(blocks).alias("block"), "vec_id", "vector")
-    asked = queries.select(each_of(shards).alias("shard"), one_of(blocks).alias("block"), "vec_id", "vector")
+    here = vectors.select(one_of(shards).alias("shard"), each_of(blocks).alias("block"), F.size("vector").alias("length"), "vec_id", "vector")
+    asked = queries.select(each_of(shards).alias("shard"), one_of(blocks).alias("block"), F.size("vector").alias("length"), "vec_id", "vector")
 
     def matrix(table: pa.Table) -> np.ndarray:
         return table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(table.num_rows, -1)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows and right.num_rows:
-            found = search(left["vec_id"].to_numpy(), matrix(left), right["vec_id"].to_numpy(), matrix(right), k)
+            found = search(*different(left["vec_id"].to_numpy(), matrix(left)), *different(right["vec_id"].to_numpy(), matrix(right)), k)
         else:
             found = [np.zeros(0)] * 3
         return pa.table([pa.array(x.astype(np.int64)) for x in found], ["query_id", "vec_id", "score"])
 
-    found = here.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
+    found = here.groupBy("shard", "block", "length").cogroup(asked.groupBy("shard", "block", "length")).applyInArrow(
         compare, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

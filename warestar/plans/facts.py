@@ -8,6 +8,9 @@ in; the files of all others stay as they are.
 
 What the load has to report is observed in the same pass: business keys without
 a current dimension row, and amounts out of range.
+
+Within a year, rows are laid out by day and customer at once, so that a filter on
+either reads few files.
 """
 
 from __future__ import annotations
@@ -15,16 +18,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from warestar.operators.clustering import interleaved
 from warestar.plans import gold as g
 from warestar.plans import quality as q
 from warestar.plans.warehouse import Warehouse
 from warestar.session import new_run_dir
 
 log = logging.getLogger(__name__)
-SORTED_BY = ["datekey"]
+#: The keys that reports filter by.
+KEYS = ["datekey", "customerkey"]
 
 
 def year_digests(fact: DataFrame) -> dict[int | None, str]:
@@ -45,6 +50,12 @@ def _verify(name: str, seen: Observation) -> None:
             log.warning("%s.%s: %d rows have no current dimension row", name, key, counts[f"{key}__{surrogate}"])
 
 
+def by_day_and_customer(rows: DataFrame) -> tuple[DataFrame, list[str | Column]]:
+    """The rows dealt over tasks by year, then by day and customer at once; and the order that files are to have."""
+    place = interleaved(rows, [F.col("datekey") % 10000, F.col("customerkey")])
+    return rows.repartitionByRange(g.YEAR_PARTITION, place, *KEYS), [place, *KEYS]
+
+
 def load_fact(wh: Warehouse, name: str, keyed: DataFrame, build: Callable[[DataFrame], DataFrame]) -> dict[int | None, str]:
     """Bring a published fact in line with its keyed staging rows; the digest of each year that it now holds.
 
@@ -54,30 +65,30 @@ def load_fact(wh: Warehouse, name: str, keyed: DataFrame, build: Callable[[DataF
     seen = Observation()
     observed = g.with_year_partition(build(keyed.observe(seen, *q.out_of_range(q.FACT_KEYS[name][2]), *[e for _, _, e in g.unmapped_exprs(name)])))
 
-    def require(rows: DataFrame) -> None:
-        q.require(q.fact_constraints(wh, name, rows, staged_amounts=False), name)
-
-    def checked(rows: DataFrame) -> None:
-        _verify(name, seen)
-        require(rows)
+    def accepted(rows: DataFrame) -> tuple[DataFrame, list[str | Column]]:
+        """Rows as they are to be written, from a stored copy: layout reads them more than once."""
+        path = new_run_dir(wh.spark, f"changed-{name}")
+        rows.write.parquet(path)
+        stored = wh.spark.read.schema(rows.schema).parquet(path)
+        q.require(q.fact_constraints(wh, name, stored, staged_amounts=False), name)
+        return by_day_and_customer(stored)
 
     published = wh.read_or_none("gold", name)
     old = {} if published is None or published.isEmpty() else year_digests(published.select(*observed.columns))
     if not old:
-        wh.publish(observed, "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=SORTED_BY, check=checked)
+        rows, order = accepted(observed)
+        _verify(name, seen)
+        wh.publish(rows, "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=order)
         return year_digests(wh.read("gold", name))
     new = year_digests(observed)
     _verify(name, seen)
     fresh = g.with_year_partition(build(keyed))
     if set(old) - set(new):  # a year without rows any more
-        wh.publish(fresh, "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=SORTED_BY, check=require)
+        rows, order = accepted(fresh)
+        wh.publish(rows, "gold", name, partition_by=[g.YEAR_PARTITION], sort_within=order)
         return new
     changed = [year for year in new if new[year] != old.get(year)]
     if changed:
-        year = F.coalesce(g.YEAR_PARTITION, F.lit(0))
-        path = new_run_dir(wh.spark, f"changed-{name}")
-        fresh.where(year.isin([y or 0 for y in changed])).write.parquet(path)
-        rows = wh.spark.read.schema(fresh.schema).parquet(path)
-        require(rows)
-        wh.replace_partitions(rows, "gold", name, [g.YEAR_PARTITION], SORTED_BY)
+        rows, order = accepted(fresh.where(F.coalesce(g.YEAR_PARTITION, F.lit(0)).isin([y or 0 for y in changed])))
+        wh.replace_partitions(rows, "gold", name, [g.YEAR_PARTITION], order)
     return new

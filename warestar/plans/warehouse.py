@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
@@ -129,7 +129,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
     def publish(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None, check: Callable[[DataFrame], None] | None = None) -> str:
+                sort_within: list[str | Column] | None = None, check: Callable[[DataFrame], None] | None = None) -> str:
         """Write ``df`` as the table's next version and make it current.
 
         ``check`` gets the written rows and raises to reject them; the previous version then stays current.
@@ -163,7 +163,7 @@ class Warehouse:
         return path
 
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str],
-                           sort_within: list[str]) -> None:
+                           sort_within: list[str | Column]) -> None:
         """Replace the partitions that ``df`` has rows for; the files of the others stay. ``df`` must not read the table."""
         (df.sortWithinPartitions(*partition_by, *sort_within).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.current_path(layer, table)))

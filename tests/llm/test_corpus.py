@@ -9,6 +9,7 @@ import collections
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -279,6 +280,25 @@ def test_packing_keeps_every_token_once_without_gaps(spark):
     once = rows[rows.doc_id.notna() & (rows.doc_id != 8)].groupby("doc_id")
     assert (once.length.sum() == once.doc_tokens.first()).all()
     assert once.ngroups == docs.where("doc_id != 8").count()
+    tokenizer = Tokenizer.from_file(packing.tokenizer_path())
+    texts = {r.doc_id: r.text or "" for r in docs.where("doc_id is not null").collect()}
+    ids = {k: np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4") for k, t in texts.items()}
+    for r in rows[rows.doc_id.notna()].itertuples():
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes()), r
+
+
+def test_packing_joins_documents_on_the_same_subject_from_all_over_the_corpus(spark):
+    """Made-up texts on 100 subjects, 12 each, so far apart that few of a subject lie within a shard of each other."""
+    vocabulary = sorted(w for w in Tokenizer.from_file(packing.tokenizer_path()).get_vocab() if w.isascii() and w.isalpha() and w.islower() and len(w) > 5)
+    draw = random.Random(5)
+    special = draw.sample(vocabulary, 1300)
+    common, subjects = special[:300], [special[300 + 10 * k:310 + 10 * k] for k in range(100)]
+    texts = [" ".join(draw.choice(subjects[k % 100] if draw.random() < 0.3 else common) for _ in range(160)) for k in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = packing.pack(docs, packing.tokenizer_path()).toPandas()
+    rows["subject"] = rows.doc_id % 100
+    followed = rows.sort_values(["sequence_id", "offset"]).groupby("sequence_id").subject.apply(lambda x: (x.values[1:] == x.values[:-1]).tolist()).sum()
+    assert np.mean(followed) > 0.6
 
 
 def test_surrogates_are_consistent_and_distinct(spark):

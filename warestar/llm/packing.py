@@ -161,10 +161,16 @@ def pack_shard(packer: Packer, doc_ids: list, documents: list[np.ndarray], corpu
             seed, scores = chosen, None
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordTokens:
+    """A Python worker runs many tasks; the words it has met stay known to the next one."""
+    return WordTokens(tokenizer)
+
+
 def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids): the tokens of each text and the one that ends it, four bytes each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokens(tokenizer)
+        encoder = _encoder(tokenizer)
         for piece in pieces(batches):
             ids = [np.append(x, np.uint32(END)).astype("<u4").tobytes() for x in encoder.encode(piece.data, piece.bounds)]
             yield pa.RecordBatch.from_arrays([piece.rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])

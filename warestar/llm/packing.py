@@ -220,20 +220,25 @@ def subjects(documents: list[np.ndarray], corpus: Corpus) -> np.ndarray:
     """
     owner, token, times = _distinct(documents)
     score = np.where(corpus.held[token] >= SUBJECT_DOCUMENTS, corpus.rarity[token] * np.minimum(times, 2), 0)
-    order = np.lexsort((token, -score, owner))
-    return token[order[np.searchsorted(owner, np.arange(len(documents)))]]
+    first = np.searchsorted(owner, np.arange(len(documents)))
+    best = np.flatnonzero(score == np.maximum.reduceat(score, first)[owner])
+    return token[best[np.searchsorted(owner[best], np.arange(len(documents)))]]
 
 
 def by_subject(tokens: DataFrame, corpus: Corpus) -> DataFrame:
-    """(doc_id, ids) with related documents next to each other, in an order that a repeated task finds again."""
+    """(doc_id, ids) with related documents next to each other, in an order that a repeated task finds again.
+
+    A subject that more documents hold than a shard takes is dealt over as many more tasks.
+    """
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, documents in _few(batches):
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(subjects(documents, corpus))], ["doc_id", "ids", "subject"])
+            found = subjects(documents, corpus)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found), pa.array(corpus.held[found] // SHARD_DOCUMENTS + 1)],
+                                             ["doc_id", "ids", "subject", "parts"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    order = ["subject", F.xxhash64("doc_id", "ids")]
-    return tokens.mapInArrow(file, f"doc_id {kind}, ids binary, subject long").repartitionByRange(*order).sortWithinPartitions(
-        *order).select("doc_id", "ids")
+    filed = tokens.mapInArrow(file, f"doc_id {kind}, ids binary, subject long, parts long").withColumn("place", F.xxhash64("doc_id", "ids"))
+    return filed.repartition("subject", F.pmod("place", "parts")).sortWithinPartitions("subject", "place").select("doc_id", "ids")
 
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"

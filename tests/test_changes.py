@@ -84,3 +84,10 @@ def test_latest_per_key(spark):
     assert got == [(1, "new", 2), (2, "only", 5)]
     assert latest_per_key(df, ["k"], "t").columns == ["k", "v", "t"]
     assert df.filter(F.col("k") == 1).count() == 2
+
+
+def test_latest_per_key_moves_only_rows_of_repeated_keys(spark):
+    df = spark.createDataFrame([(None, "old", 1), (None, "new", 2), (2, "only", 5), (3, "a", 1), (3, "b", None)], "k int, v string, t int")
+    latest = latest_per_key(df, ["k"], "t")
+    assert {tuple(r) for r in latest.collect()} == {(None, "new", 2), (2, "only", 5), (3, "a", 1)}
+    assert "Join LeftAnti" in latest._jdf.queryExecution().optimizedPlan().toString()

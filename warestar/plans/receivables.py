@@ -9,6 +9,8 @@ from warestar.sources.tables import EXTRACT_COL, extract_times
 
 MONEY = "decimal(28,2)"
 CHARGE_TRANSACTION_TYPE = 1
+#: Ledger rows that one task holds, so that its memory does not grow with the ledger.
+ROWS_A_TASK = 250_000
 MOVEMENTS = ("opening", "added", "changed", "removed", "closing")
 
 
@@ -28,7 +30,8 @@ def receivables_rollforward(extracts: DataFrame) -> DataFrame:
         list(zip(times, [None, *times[:-1]], [*times[1:], None], strict=True)),
         f"{EXTRACT_COL} timestamp_ntz, _before timestamp_ntz, _after timestamp_ntz")
     posting = ["customertransactionid", "customerid"]
-    balances = (extracts.select(*posting, EXTRACT_COL, "outstandingbalance").repartition(*posting)
+    tasks = extracts.count() // ROWS_A_TASK + 1
+    balances = (extracts.select(*posting, EXTRACT_COL, "outstandingbalance").repartition(tasks, *posting)
                 .groupBy(*posting, EXTRACT_COL)
                 .agg(F.coalesce(F.sum("outstandingbalance"), F.lit(0)).cast(MONEY).alias("_new")))
     in_time = Window.partitionBy(*posting).orderBy(EXTRACT_COL)

@@ -172,6 +172,27 @@ def test_pairs_grow_in_proportion_to_a_group_below_the_threshold(spark):
     assert counts[1] <= 2.2 * counts[0]
 
 
+def test_a_near_copy_is_found_among_many_texts_that_are_almost_as_near(spark, monkeypatch):
+    """All texts share one bucket; each of the last few is a near copy of one, and little less like hundreds of others."""
+    monkeypatch.setattr(neardup, "BLOCK", 100)
+    monkeypatch.setattr(neardup, "rarity", lambda docs: np.ones(neardup.COUNTERS, np.float32))
+    signatures = neardup.signatures
+    monkeypatch.setattr(neardup, "signatures", lambda *a: signatures(*a).withColumn("buckets", F.array_repeat(F.lit(7).cast("long"), neardup.BANDS)))
+    draw, template = random.Random(8), prose(32, 200).split()
+
+    def changed(text: list[str], places: range) -> list[str]:
+        out = list(text)
+        for low in places:
+            out[low + draw.randrange(8)] = f"new{draw.randrange(10 ** 6)}"
+        return out
+
+    crowd = [changed(template, draw.sample(range(0, 100, 10), 4)) for _ in range(400)]
+    texts = [" ".join(t) for t in [*crowd, *(changed(t, range(110, 190, 20)) for t in crowd[:30])]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in neardup.near_duplicates(docs).collect()}
+    assert [groups[400 + k] for k in range(30)] == [groups[k] for k in range(30)]
+
+
 def test_one_near_duplicate_stays_where_ids_are_missing_or_repeated(spark):
     texts = [(k, " ".join([*prose(s, 120).split()[:60], str(k), *prose(s, 120).split()[60:]])) for s in (40, 41) for k in range(3)]
     for ids in ([None] * 6, [7] * 6, [None, 7, 7, None, None, 7]):

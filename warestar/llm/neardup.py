@@ -9,10 +9,9 @@ draws of a band are candidates; their similarity is then computed exactly.
 A band's bucket may hold very many texts. Each is first compared with one text
 of the bucket, and those that differ from it go on, by bucket and the next band
 together. This joins large groups of copies at the cost of one comparison a
-text. The texts of buckets that still hold several classes then get a longer sketch,
-by which each finds its nearest few in other classes; only these are compared
-exactly. A bucket of very many texts is first cut by further draws, in several
-ways, so that the work for a text does not grow with the size of its group.
+text. In buckets that still hold several classes, every text is then compared
+with all texts of other classes. A bucket of very many texts is cut into blocks,
+and each two blocks meet in a task of their own, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -31,16 +30,10 @@ from warestar.llm.texts import Piece, mix, pieces, shingles, words
 SIMILARITY = 0.8
 WORDS = 5
 BANDS, ROWS = 12, 4
-#: Times that the texts of a bucket are compared with one of them, before those still apart are told by longer sketches.
+#: Times that the texts of a bucket are compared with one of them, before those still apart are compared with all others.
 ROUNDS = 3
-#: Draws of the longer sketch.
-LONG_SKETCH = 160
-#: Texts whose longer sketches are compared with each other at once. A larger bucket is cut, in so many ways.
-BLOCK, CUTS = 2048, 6
-#: A larger bucket is cut as if its texts were so similar to each other.
-CROWDED = 0.75
-#: Texts of other classes with which a text is compared exactly, for each bucket.
-NEAREST = 8
+#: Texts of a bucket, and bytes of text, that are compared with each other at once. A larger bucket is cut into such blocks.
+BLOCK, BLOCK_BYTES = 2048, 1 << 24
 #: Words share this many counters for their document frequency.
 COUNTERS = 1 << 16
 
@@ -107,27 +100,8 @@ def draws(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray, random: t
     return out
 
 
-def sketches(drawn: np.ndarray) -> pa.Array:
-    """A byte of each draw, per text."""
-    out = np.ascontiguousarray(mix(drawn.T + np.uint64(1)).astype(np.uint8))
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(len(drawn)), len(out), [None, pa.py_buffer(out)]).cast(pa.binary())
-
-
-def long_sketches(texts: DataFrame, rarities: np.ndarray) -> DataFrame:
-    """(text_key, long_sketch) of texts that have a word."""
-    shared = texts.sparkSession.sparkContext.broadcast(rarities)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = _drawn(LONG_SKETCH, 12)
-        for piece in pieces(batches):
-            drawn = draws(*weighted_shingles(piece, shared.value), random).view(np.uint32).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([piece.rows.column("text_key"), sketches(drawn)], ["text_key", "long_sketch"])
-
-    return texts.select("text_key", "text").mapInArrow(sign, "text_key long, long_sketch binary")
-
-
 def signatures(docs: DataFrame, rarities: np.ndarray) -> DataFrame:
-    """(text_key, buckets, sketch) of every distinct text that has a word: a bucket per band, and a byte of each draw."""
+    """(text_key, buckets, size) of every distinct text that has a word: a bucket per band, and the bytes of the text."""
     shared = docs.sparkSession.sparkContext.broadcast(rarities)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,11 +115,11 @@ def signatures(docs: DataFrame, rarities: np.ndarray) -> DataFrame:
                     buckets[:, band] = mix(buckets[:, band] + drawn[band * ROWS + row] + np.uint64(band + 1))
             some = np.flatnonzero(np.diff(bounds))
             lists = pa.FixedSizeListArray.from_arrays(pa.array(buckets[some].view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([piece.rows.column("text_key").take(pa.array(some)), lists, sketches(drawn[:, some])],
-                                             ["text_key", "buckets", "sketch"])
+            yield pa.RecordBatch.from_arrays([piece.rows.column("text_key").take(pa.array(some)), lists, pa.array(piece.lengths[some])],
+                                             ["text_key", "buckets", "size"])
 
-    return docs.select("text_key", "text").mapInArrow(sign, "text_key long, buckets array<long>, sketch binary").groupBy("text_key").agg(
-        F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"))
+    return docs.select("text_key", "text").mapInArrow(sign, "text_key long, buckets array<long>, size long").groupBy("text_key").agg(
+        F.first("buckets").alias("buckets"), F.first("size").alias("size"))
 
 
 def similarities(rows: pa.RecordBatch, rarities: np.ndarray) -> np.ndarray:
@@ -183,53 +157,59 @@ def similar(pairs: DataFrame, texts: DataFrame, rarities: np.ndarray, least: flo
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
 
 
-def nearest(cell: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of each text and of its nearest few in other classes, of those that may be similar enough.
+def joining_pairs(cell: pa.Table, rarities: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of similar texts that join all classes of the cell which have such texts.
 
-    Three standard deviations of the share of equal draws are allowed for. Two classes need few links: only their best are kept.
+    Every two texts of different classes are compared, but for those whose classes an earlier pair has joined. Where the
+    cell holds two blocks, these are compared with each other only.
     """
-    sketch = np.frombuffer(b"".join(cell["long_sketch"].to_pylist()), np.uint8).reshape(cell.num_rows, -1)
+    found, at = [], 0
+    for batch in cell.combine_chunks().to_batches():
+        for piece in pieces([batch]):
+            hashes, weights, bounds = weighted_shingles(piece, rarities)
+            found.append((hashes, weights.astype(np.float64), np.repeat(np.arange(at, at + len(piece)), np.diff(bounds))))
+            at += len(piece)
+    hashes, weights, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+    total = np.bincount(owner, weights, at)
+    _, shingle, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = times[shingle] > 1
+    shingle, weights, owner = shingle[shared], weights[shared], owner[shared]
+    bounds = np.searchsorted(owner, np.arange(at + 1))
     classes = np.unique(cell["component"].to_numpy(), return_inverse=True)[1]
-    enough = LONG_SKETCH * least - 3 * np.sqrt(LONG_SKETCH * least * (1 - least))
-    found = []
-    step = max(1, (1 << 23) // sketch.size)
-    for start in range(0, len(sketch), step):
-        own = slice(start, start + step)
-        equal = np.count_nonzero(sketch[own, None] == sketch[None], axis=2)
-        equal[classes[own, None] == classes[None]] = 0
-        if equal.max() < enough:
+    second = int(np.searchsorted(cell["block"].to_numpy(), cell["block"][-1].as_py()))  # 0 where there is one block
+    here, one, two = np.zeros(len(times)), [], []
+    for i in np.flatnonzero(classes != np.bincount(classes).argmax()):  # of two classes, one is not the largest
+        low, high = (0, at) if not second else (second, at) if i < second else (0, second)
+        own, others = slice(bounds[i], bounds[i + 1]), slice(bounds[low], bounds[high])
+        if own.start == own.stop or (classes[low:high] == classes[i]).all():
             continue
-        best = np.argpartition(equal, max(0, len(sketch) - NEAREST), axis=1)[:, -NEAREST:]
-        shares = np.take_along_axis(equal, best, 1)
-        i, k = np.nonzero(shares >= enough)
-        found.append((i + start, best[i, k], shares[i, k]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    one, two, share = (np.concatenate(x) for x in zip(*found, strict=True))
-    joined = np.minimum(classes[one], classes[two]) * len(sketch) + np.maximum(classes[one], classes[two])
-    order = np.lexsort((-share, joined))
-    first = np.flatnonzero(np.diff(joined[order], prepend=-1))
-    place = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
-    kept = order[place < 2 * NEAREST]
-    return one[kept], two[kept]
+        here[shingle[own]] = weights[own]
+        both = np.bincount(owner[others] - low, np.minimum(here[shingle[others]], weights[others]), high - low)
+        here[shingle[own]] = 0
+        for j in np.flatnonzero(both >= least * np.maximum(total[i] + total[low:high] - both, 1e-9)) + low:
+            if classes[j] != classes[i]:
+                one.append(i)
+                two.append(j)
+                classes[classes == classes[j]] = classes[i]
+    return np.array(one, np.int64), np.array(two, np.int64)
 
 
 def unjoined_pairs(signed: DataFrame, links: DataFrame, texts: DataFrame, rarities: np.ndarray, least: float) -> DataFrame:
-    """(a, b): texts that share a bucket and many draws, but that no chain of links joins; a fixed number for each text and bucket."""
+    """(a, b): similar texts that share a bucket, but that no chain of links joins; enough of them to join their classes."""
+    shared = signed.sparkSession.sparkContext.broadcast(rarities)
     classes = connected_components(links).withColumnRenamed("node", "text_key")
     members = signed.join(classes, "text_key", "left").select(
-        "text_key", "sketch", F.coalesce("component", "text_key").alias("component"), F.posexplode("buckets").alias("band", "bucket"))
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
-    # So many more equal draws bring a bucket of crowded texts down to a block.
-    more_draws = F.least(F.lit(BANDS * ROWS), F.greatest(F.lit(0), F.ceil(F.log(F.col("n") / BLOCK) / -np.log(CROWDED)))).cast("int")
-    members = stored(members.join(mixed.select("bucket", more_draws.alias("more")), "bucket"), "mixed")
-    cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), F.when(F.col("more") > 0, CUTS - 1).otherwise(0))))
-    start = F.pmod((F.col("band") + 1) * ROWS + F.col("cut") * (BANDS * ROWS // CUTS), F.lit(BANDS * ROWS)) + 1
-    cells = cuts.select(F.xxhash64("bucket", "cut", F.substring(F.concat("sketch", "sketch"), start, F.col("more"))).alias("cell"), "text_key", "component")
+        "text_key", "size", F.coalesce("component", "text_key").alias("component"), F.explode("buckets").alias("bucket"))
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks")).where("low < high")
+    dealt = members.join(mixed.select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
+    # Each block meets every other one; a lone block meets itself. Two blocks compare the texts within them in a cell of their own.
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "block", "text_key", "component")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(cell: pa.Table) -> pa.RecordBatch:
-            one, two = nearest(cell, least)
+            one, two = joining_pairs(cell, shared.value, least)
             keys = cell["text_key"].to_numpy()
             return pa.RecordBatch.from_arrays([pa.array(np.maximum(keys[one], keys[two])), pa.array(np.minimum(keys[one], keys[two]))], ["a", "b"])
 
@@ -244,14 +224,10 @@ def unjoined_pairs(signed: DataFrame, links: DataFrame, texts: DataFrame, rariti
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 yield pairs(rows.slice(start, end - start))
             rest = rows.slice(bounds[-1])  # its cell may go on in the next batch
-            while rest.num_rows > 2 * BLOCK:  # texts that even further draws do not tell apart
-                yield pairs(rest.slice(0, BLOCK))
-                rest = rest.slice(BLOCK)
         if rest is not None:
             yield pairs(rest)
 
-    longer = long_sketches(texts.join(members.select("text_key").distinct(), "text_key", "left_semi"), rarities)
-    cells = cells.join(longer, "text_key").repartition("cell").sortWithinPartitions("cell", "long_sketch")
+    cells = cells.join(texts.select("text_key", "text"), "text_key").repartition("cell").sortWithinPartitions("cell", "block")
     return cells.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -277,8 +253,7 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         members = rest.join(signed, "text_key").select("text_key", "band", F.xxhash64("bucket", "head", following).alias("bucket"))
     if links is None:
         return docs.sparkSession.createDataFrame([], "a long, b long")
-    more = stored(unjoined_pairs(signed, links, texts, rarities, least), "unjoined")
-    return links.unionByName(stored(similar(more, texts, rarities, least), "more-links"))
+    return links.unionByName(stored(unjoined_pairs(signed, links, texts, rarities, least), "more-links"))
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

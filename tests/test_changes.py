@@ -91,3 +91,19 @@ def test_latest_per_key_moves_only_rows_of_repeated_keys(spark):
     latest = latest_per_key(df, ["k"], "t")
     assert {tuple(r) for r in latest.collect()} == {(None, "new", 2), (2, "only", 5), (3, "a", 1)}
     assert "Join LeftAnti" in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_of_unique_keys_are_not_shuffled(spark, capsys):
+    rows = spark.range(200000).selectExpr("id % 199990 as k", "id as t", "repeat('x', 50) as v")
+    small = {c: "100000" for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    before = {c: spark.conf.get(c) for c in small}
+    try:
+        for c, value in small.items():
+            spark.conf.set(c, value)
+        latest = latest_per_key(rows, ["k"], "t")
+        latest.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert latest.count() == 199990 and latest.where("t < 10").count() == 0
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)

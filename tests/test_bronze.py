@@ -152,3 +152,11 @@ def test_a_load_reads_only_new_parts_of_the_change_log(spark, scratch):
         b.apply_snapshot(wh, spec, rows, datetime(2016, 1, n))
     plan = b.live_state(wh, spec)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_snapshot_id" in plan and "> 4)" in plan
+
+
+def test_lines_edited_before_the_last_load_come_with_their_new_invoice(spark):
+    lines = spark.createDataFrame([(1, 10, datetime(2015, 1, 1)), (2, 10, datetime(2015, 3, 1)), (3, 11, datetime(2015, 3, 1)),
+                                   (4, 12, datetime(2015, 1, 1)), (None, 10, None)], "invoicelineid long, invoiceid long, lasteditedwhen timestamp_ntz")
+    heads = spark.createDataFrame([(10,), (10,), (13,)], "invoiceid long")
+    for since in (None, datetime(2015, 2, 1)):
+        assert {r.invoicelineid for r in b.new_children(lines, heads, since).collect()} == {1, 2, None}

@@ -160,3 +160,21 @@ def test_lines_edited_before_the_last_load_come_with_their_new_invoice(spark):
     heads = spark.createDataFrame([(10,), (10,), (13,)], "invoiceid long")
     for since in (None, datetime(2015, 2, 1)):
         assert {r.invoicelineid for r in b.new_children(lines, heads, since).collect()} == {1, 2, None}
+
+
+def test_lines_of_a_large_load_are_not_shuffled(spark, capsys):
+    lines = spark.range(200000).selectExpr("id as invoicelineid", "id div 2 as invoiceid", "timestamp_ntz '2015-03-01' as lasteditedwhen")
+    heads = spark.range(1, 100000).selectExpr("id as invoiceid", "repeat('x', 50) as comments")
+    small = {c: "100000" for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    before = {c: spark.conf.get(c) for c in small}
+    try:
+        for c, value in small.items():
+            spark.conf.set(c, value)
+        for since in (None, datetime(2015, 2, 1)):
+            children = b.new_children(lines, heads, since)
+            children.explain()
+            assert "SortMergeJoin" not in capsys.readouterr().out
+            assert children.count() == 199998 and children.where("invoiceid = 0").isEmpty()
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)

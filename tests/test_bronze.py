@@ -178,3 +178,14 @@ def test_lines_of_a_large_load_are_not_shuffled(spark, capsys):
     finally:
         for c, value in before.items():
             spark.conf.set(c, value)
+
+
+def test_tables_are_stored_compactly(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.range(100000).selectExpr("id", "sha2(cast(id div 3 as string), 256) as code")
+    wh.publish(rows, "silver", "codes")
+    wh.append(rows, "bronze", "codes")
+    for layer in ("silver", "bronze"):
+        files = wh.read(layer, "codes").inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") or ".zstd." in f for f in files)
+        assert wh.read(layer, "codes").count() == 100000

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from warestar.plans import pipeline as p
 from warestar.plans import quality as q
+from warestar.plans.facts import load_fact
 from warestar.plans.warehouse import Warehouse
 from warestar.sources import landing
 
@@ -167,3 +168,24 @@ def test_jdbc_range_split_options():
                     "numPartitions": "16"}
     # Fewer distinct key values than ranges: one range per value at most.
     assert partition_options(RangeSplit("paymentmethodid", 16), 1, 4)["numPartitions"] == "4"
+
+
+def test_a_first_fact_load_writes_its_rows_once_and_checks_them(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    p.warehouse_setup(wh)
+    wh.publish(spark.sql("select 20150101 + cast(id as int) as datekey, date_add(date '2015-01-01', cast(id as int)) as date, 2015 as year, "
+                         "1 as month, cast(id as int) + 1 as day from range(20)"), "gold", "dimdate")
+    none = ", ".join(f"cast(null as bigint) as {c}" for c in ("employeekey", "customerkey", "productkey", "locationkey", "salespersonpersonid",
+                                                              "stockitemid", "deliverycityid"))
+    money = ", ".join(f"cast(id as decimal(18,2)) as {c}" for c in ("unitprice", "taxamount", "extendedprice", "lineprofit"))
+    keyed = spark.sql(f"select id as saleskey, id as invoiceid, 20150101 + cast(id % 20 as int) as datekey, {none}, 7L as customerid, 1 as quantity, {money} "
+                      "from range(100)")
+    copies = []
+    monkeypatch.setattr("warestar.plans.facts.written", lambda rows, name: copies.append(name) or rows)
+    with pytest.raises(q.ConstraintError, match="pk"):
+        load_fact(wh, "factsales", keyed.union(keyed.limit(1)), p.g.fact_sales)
+    assert wh.read("gold", "factsales").isEmpty()
+    seen = []
+    monkeypatch.setattr("warestar.plans.facts.log.warning", lambda *found: seen.append(found[1:]))
+    assert list(load_fact(wh, "factsales", keyed, p.g.fact_sales)) == [2015]
+    assert wh.read("gold", "factsales").count() == 100 and seen == [("factsales", "customerid", 100)] and not copies

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from warestar.operators.changes import active_snapshot, change_counts, latest_per_key, snapshot_diff, stamp_lineage
+from warestar.operators.changes import CHANGE_OP, active_snapshot, change_counts, latest_per_key, snapshot_diff, stamp_lineage
 
 SCHEMA = "id bigint, v string, extractedat timestamp_ntz"
 
@@ -107,3 +107,28 @@ def test_rows_of_unique_keys_are_not_shuffled(spark, capsys):
     finally:
         for c, value in before.items():
             spark.conf.set(c, value)
+
+
+def test_unchanged_rows_of_an_extract_are_not_shuffled_whole(spark, capsys):
+    old = spark.range(100000).selectExpr("id as k", "repeat('x', 50) as v", "cast(null as string) as w")
+    new = spark.range(1, 100001).selectExpr("id as k", "if(id = 7, null, repeat('x', 50)) as v", "if(id = 7, repeat('x', 50), null) as w")
+    small = {c: "100000" for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    before = {c: spark.conf.get(c) for c in small}
+    try:
+        for c, value in small.items():
+            spark.conf.set(c, value)
+        diff = snapshot_diff(new, old, ["k"])
+        diff.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("BroadcastHashJoin") == 2 and "LeftSemi" in plan
+        assert {(r.k, r[CHANGE_OP]) for r in diff.collect()} == {(0, "DELETE"), (7, "UPDATE"), (100000, "INSERT")}
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
+
+
+def test_diff_keeps_rows_with_missing_and_repeated_keys(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    new = spark.createDataFrame([(1, "a"), (2, "c"), (None, "d")], "k int, v string")
+    found = sorted((str(r.k), str(r.v), r[CHANGE_OP]) for r in snapshot_diff(new, old, ["k"]).collect())
+    assert found == [("1", "a", "UPDATE"), ("None", "None", "INSERT"), ("None", "d", "INSERT")]

@@ -85,3 +85,8 @@ def test_ordered_prefix_equals_global_window_for_any_input(spark, values, bucket
     got_rows = sorted((r.id, r[RANK_COL], r.run) for r in got.collect())
     want_rows = sorted((r.id, r.rank, r.run) for r in want.collect())
     assert got_rows == want_rows
+
+
+def test_unmapped_keys_are_counted_in_the_facts_as_staged(spark, data_root):
+    files = gold.unmapped_at_load(spark, f"{data_root}/sf0.001").inputFiles()
+    assert any("/stg_fact_sales/" in f for f in files) and not any("/invoicelines.parquet" in f for f in files)
